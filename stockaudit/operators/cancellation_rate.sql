@@ -1,0 +1,6 @@
+-- The twenty SKUs with the highest cancellation rate (ties by sku).
+SELECT * FROM (
+-- include: cancellation_rate_all
+) r
+ORDER BY cancel_rate_pct DESC NULLS LAST, sku
+LIMIT 20

@@ -1,0 +1,7 @@
+-- The twenty SKUs with the most negative net balance (ties by sku).
+SELECT * FROM (
+-- include: stock_status_all
+) s
+WHERE net_units < 0
+ORDER BY net_units, sku
+LIMIT 20
