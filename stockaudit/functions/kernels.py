@@ -18,36 +18,50 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def trim_series(pdf: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Flag months of one SKU's series round by round.
+    """Flag months of the SKU series in ``pdf`` round by round.
 
-    Round 1 scores every month against the mean and sample deviation of all
-    months; each later round rescores only the months not yet flagged
-    against the mean and deviation of those months. The loop stops after a
-    round that flags nothing, or when fewer than two months remain or the
-    deviation is 0.
+    ``pdf`` holds whole series of one or more SKUs (columns sku, year,
+    month, units). Round 1 scores every month against the mean and sample
+    deviation of its SKU's months; each later round rescores only the
+    months not yet flagged against the mean and deviation of those months.
+    A SKU stops after a round that flags none of its months, or when fewer
+    than two months remain or the deviation is 0. All SKUs of the frame
+    advance together with vectorized per-SKU sums.
     """
+    codes, _ = pd.factorize(pdf["sku"])
+    groups = int(codes.max()) + 1 if len(codes) else 0
     units = pdf["units"].to_numpy(dtype="float64")
-    active = np.ones(len(units), dtype=bool)
+    live = np.ones(len(units), dtype=bool)
     rounds = np.zeros(len(units), dtype="int32")
     scores = np.full(len(units), np.nan)
+    stopped = np.zeros(groups, dtype=bool)
     k = 0
-    while True:
+    while groups and not stopped.all():
         k += 1
-        live = units[active]
-        if len(live) < 2:
-            break
-        sd = live.std(ddof=1)
-        if not np.isfinite(sd) or sd == 0:
-            break
-        z = (units - live.mean()) / sd
-        hit = active & (np.abs(z) > threshold)
-        if not hit.any():
-            break
+        weight = (live & ~stopped[codes]).astype("float64")
+        n = np.bincount(codes, weights=weight, minlength=groups)
+        mean = np.divide(np.bincount(codes, weights=units * weight, minlength=groups), n,
+                         out=np.full(groups, np.nan), where=n > 0)
+        centred = units - mean[codes]
+        ss = np.bincount(codes, weights=centred * centred * weight, minlength=groups)
+        sd = np.sqrt(np.divide(ss, n - 1, out=np.full(groups, np.nan), where=n > 1))
+        usable = np.isfinite(sd) & (sd > 0)
+        z = np.divide(centred, sd[codes], out=np.full(len(units), np.nan), where=usable[codes])
+        hit = (weight > 0) & usable[codes] & (np.abs(z) > threshold)
+        hit_groups = np.bincount(codes, weights=hit.astype("float64"), minlength=groups) > 0
+        stopped |= ~hit_groups
         rounds[hit] = k
         scores[hit] = z[hit]
-        active &= ~hit
+        live &= ~hit
     flagged = rounds > 0
     return pd.DataFrame({
         "sku": pdf["sku"].to_numpy()[flagged], "year": pdf["year"].to_numpy()[flagged],
         "month": pdf["month"].to_numpy()[flagged], "round": rounds[flagged],
         "units": units[flagged], "zscore": scores[flagged]})
+
+
+def series_trimmer(threshold: float):
+    """A one-argument form of :func:`trim_series` for ``applyInPandas``."""
+    def trim(pdf: pd.DataFrame) -> pd.DataFrame:
+        return trim_series(pdf, threshold)
+    return trim

@@ -6,17 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters Python's str.strip() removes: every code point for which
-# str.isspace() is true (ASCII white space, the information separators
-# U+001C-U+001F, NEL, no-break space and the Unicode space separators).
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-_EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-
-# A maximal run of cased letters (upper, lower or title case); Python's
-# str.title() starts a new word after any character outside this class.
-_CASED_RUN_OR_OTHER = "[\\p{Lu}\\p{Ll}\\p{Lt}]+|[^\\p{Lu}\\p{Ll}\\p{Lt}]+"
+# str.isspace() is true (tab, line feed, vertical tab, form feed, carriage
+# return, the separators U+001C-U+001F, space, NEL, no-break space, ogham
+# space, U+2000-U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space).
+WHITESPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+
+# Letters that have case (upper, lower, title). Python's str.title() starts a
+# new word after any character outside this class.
+_CASED = "\\p{Lu}\\p{Ll}\\p{Lt}"
+# A private-use character marks word breaks inserted for initcap; the break
+# is a marker followed by a space, removed again afterwards.
+_BREAK = " "
 
 MISSING_TEXT = "nan"
 
@@ -28,17 +31,19 @@ def text_or_missing(c: Column) -> Column:
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of each run of cased letters and lower-case
-    the rest of the run: ``CHILD'S T-LIGHT`` becomes ``Child'S T-Light``."""
-    pieces = F.regexp_extract_all(c, F.lit(_CASED_RUN_OR_OTHER), 0)
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                               F.lower(F.substring(p, 2, 1 << 30)))),
-        "")
+    the rest of the run: ``CHILD'S T-LIGHT`` becomes ``Child'S T-Light``.
+
+    ``initcap`` starts words only after a space, so a break is inserted
+    after every other character that precedes a cased letter, and removed
+    once ``initcap`` has run.
+    """
+    marked = F.regexp_replace(c, f"([^ {_CASED}])(?=[{_CASED}])", f"$1{_BREAK}")
+    return F.replace(F.initcap(marked), F.lit(_BREAK), F.lit(""))
 
 
 def normalized(c: Column) -> Column:

@@ -11,7 +11,6 @@ lines the SKU has.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,15 +71,20 @@ TRIMMING_SCHEMA = "sku string, year int, month int, round int, units double, zsc
 
 def iterative_anomaly_trimming(sliced: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Anomalous months found by repeated trimming: each round rescores a
-    SKU's unflagged months against their own mean and deviation.
-
-    The number of rounds depends on the data, so the loop runs per SKU in
-    ``applyInPandas`` over the SKU's monthly series (one row per month with
-    sales), which stays small whatever the number of lines.
+    SKU's unflagged months against their own mean and deviation, until a
+    round flags nothing.
+
+    The number of rounds depends on the data, so the rounds run in
+    ``applyInPandas``. SKUs are hashed into as many buckets as the session
+    has shuffle partitions, and each call advances all series of its bucket
+    together, so per-call overhead is paid per bucket, not per SKU. A
+    series has one row per month with sales, whatever the number of lines.
     """
     monthly = monthly_units(sliced)
-    return monthly.groupBy("sku").applyInPandas(
-        partial(kernels.trim_series, threshold=threshold), schema=TRIMMING_SCHEMA)
+    buckets = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("sku"), F.lit(buckets))
+    return monthly.groupBy(bucket.alias("bucket")).applyInPandas(
+        kernels.series_trimmer(threshold), schema=TRIMMING_SCHEMA)
 
 
 def seasonal_anomaly_model(sliced: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:

@@ -109,14 +109,28 @@ def derive(df: DataFrame) -> DataFrame:
     return add_calendar(add_line_value(df))
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    Each row generates zero or one output row instead of passing a filter.
+    A filter on a computed column would be pushed below the projection that
+    computes it, with the column's expression substituted in, so the
+    per-line parsing would run twice; a generator keeps it to once.
+    """
+    kept = F.when(condition, F.array(F.struct(*columns))).otherwise(F.array())
+    return df.select(F.inline(kept))
+
+
 def clean_lines(canonical: DataFrame) -> DataFrame:
     """Lines that pass every rule, with derived fields: both ledgers."""
-    return derive(with_rule(canonical).filter(F.col(RULE_COLUMN).isNull())).select(*LEDGER_COLUMNS)
+    lines = derive(with_rule(canonical))
+    return keep_rows(lines, F.col(RULE_COLUMN).isNull(), list(LEDGER_COLUMNS))
 
 
 def rejected_lines(canonical: DataFrame) -> DataFrame:
     """Every line some rule removes, with the first rule it fails."""
-    return with_rule(canonical).filter(F.col(RULE_COLUMN).isNotNull())
+    return keep_rows(with_rule(canonical), F.col(RULE_COLUMN).isNotNull(),
+                     list(CANONICAL_COLUMNS) + [RULE_COLUMN])
 
 
 def split_ledgers(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,9 +144,8 @@ def cleaning_log(canonical: DataFrame) -> DataFrame:
 
     One aggregation pass counts every rule at once.
     """
-    rule = first_failed_rule()
-    counts = [F.count_if(rule == F.lit(name)).alias(name) for name in RULES]
-    totals = canonical.agg(*counts, F.count(F.lit(1)).alias("input_lines"))
+    counts = [F.count_if(F.col(RULE_COLUMN) == F.lit(name)).alias(name) for name in RULES]
+    totals = with_rule(canonical).agg(*counts, F.count(F.lit(1)).alias("input_lines"))
     rows = [F.struct(F.lit(i + 1).alias("rule_order"), F.lit(name).alias("step"),
                      F.col(name).alias("lines")) for i, name in enumerate(RULES)]
     removed = sum((F.col(n) for n in RULES), F.lit(0).cast("bigint"))
@@ -147,10 +160,16 @@ def cleaning_log(canonical: DataFrame) -> DataFrame:
                     .alias("pct_of_input")))
 
 
-def ledger_split_counts(clean: DataFrame) -> DataFrame:
-    """Clean lines per ledger: 'sales' and 'cancellations', 0 when empty."""
-    totals = clean.agg(F.count_if(~F.col("is_cancelled")).alias("sales"),
-                       F.count_if(F.col("is_cancelled")).alias("cancellations"))
+def ledger_split_counts(canonical: DataFrame) -> DataFrame:
+    """Clean lines per ledger: 'sales' and 'cancellations', 0 when empty.
+
+    Counted over the canonical lines with the rule test inside the counts,
+    so no filter runs ahead of the aggregation.
+    """
+    clean = F.col(RULE_COLUMN).isNull()
+    totals = with_rule(canonical).agg(
+        F.count_if(clean & ~F.col("is_cancelled")).alias("sales"),
+        F.count_if(clean & F.col("is_cancelled")).alias("cancellations"))
     return totals.select(F.explode(F.array(
         F.struct(F.lit("sales").alias("ledger"), F.col("sales").alias("lines")),
         F.struct(F.lit("cancellations").alias("ledger"), F.col("cancellations").alias("lines")),

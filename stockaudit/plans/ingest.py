@@ -19,7 +19,7 @@ from stockaudit.schema import RULES
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.extracts import require_columns, stacked_extracts as stack_raw
-from stockaudit.sources.tables import load_table
+from stockaudit.sources.tables import load_table, spread
 
 CURRENT_EXTRACT = "retail_lines"
 LEGACY_EXTRACT = "retail_lines_legacy"
@@ -38,6 +38,12 @@ def load_extracts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return load_table(spark, tables_dir, CURRENT_EXTRACT), load_table(spark, tables_dir, LEGACY_EXTRACT)
 
 
+def load_spread_extracts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw extracts, spread over every core for per-line parsing."""
+    current, legacy = load_extracts(spark, tables_dir)
+    return spread(current), spread(legacy)
+
+
 def classify(*raws: DataFrame) -> DataFrame:
     """Canonical lines with derived fields, the first failed rule and the
     ledger each line goes to: sales, cancellations or rejected."""
@@ -85,31 +91,30 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
 def ingest_clean_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run stage one on both raw extracts into a fresh folder under the
     shared folder and return both clean ledgers as read back."""
-    result = run_ingest(list(load_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
+    result = run_ingest(list(load_spread_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
     sales, cancellations = ledgers.read_ledgers(spark, result.path)
     return sales.unionByName(cancellations)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run stage one and return the quarantine written beside the ledgers."""
-    result = run_ingest(list(load_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
+    result = run_ingest(list(load_spread_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
     return ledgers.read_quarantine(spark, result.path)
 
 
 def canonical_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, normalized and flagged lines of both extracts."""
-    return cleaning.canonical_lines(*load_extracts(spark, tables_dir))
+    return cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir))
 
 
 def cleaning_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines removed per rule, total removed and lines left."""
-    return cleaning.cleaning_log(cleaning.canonical_lines(*load_extracts(spark, tables_dir)))
+    return cleaning.cleaning_log(cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir)))
 
 
 def ledger_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines going to the sales and the cancellation ledger."""
-    canonical = cleaning.canonical_lines(*load_extracts(spark, tables_dir))
-    return cleaning.ledger_split_counts(cleaning.clean_lines(canonical))
+    return cleaning.ledger_split_counts(cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir)))
 
 
 def cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
