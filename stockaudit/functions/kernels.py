@@ -65,3 +65,34 @@ def series_trimmer(threshold: float):
     def trim(pdf: pd.DataFrame) -> pd.DataFrame:
         return trim_series(pdf, threshold)
     return trim
+
+
+def heavy_hitter_summarizer(capacity: int):
+    """A ``mapInPandas`` function that reduces one partition of (sku,
+    quantity) rows to a Misra-Gries summary of at most ``capacity``
+    counters over positive quantities, plus one row with the partition's
+    total positive quantity.
+
+    Batches are folded in as they arrive: sums per SKU are added to the
+    counters, and whenever more than ``capacity`` counters exist the
+    (capacity + 1)-th largest value is subtracted from all of them and
+    counters that reach zero are dropped. Each SKU's counter then
+    undercounts its true total by at most total / (capacity + 1), and
+    memory stays bounded by the counters plus one batch.
+    """
+    def summarize(batches):
+        counters = pd.Series(dtype="float64")
+        total = 0.0
+        for pdf in batches:
+            positive = pdf[pdf["quantity"] > 0]
+            if positive.empty:
+                continue
+            total += float(positive["quantity"].sum())
+            counters = counters.add(positive.groupby("sku")["quantity"].sum(), fill_value=0.0)
+            if len(counters) > capacity:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"sku": counters.index.astype(object), "weight": counters.to_numpy(dtype="float64"),
+                            "is_total": np.zeros(len(counters), dtype=bool)})
+        yield pd.DataFrame({"sku": [None], "weight": [total], "is_total": [True]})
+    return summarize
