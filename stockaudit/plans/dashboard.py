@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.operators import anomalies, slices
+from stockaudit.operators import anomalies, forecast, slices
 from stockaudit.schema import DEFAULT_COUNTRIES
 from stockaudit.sources.ledgers import load_ledgers
 
@@ -141,3 +141,8 @@ def iterative_anomaly_trimming(spark: SparkSession, tables_dir: str) -> DataFram
 
 def seasonal_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.seasonal_anomaly_model(_sliced(spark, tables_dir)[0])
+
+
+def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales, _ = load_ledgers(spark, tables_dir)
+    return forecast.sku_demand_forecast(sales)
