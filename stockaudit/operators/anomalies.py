@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import kernels
 from stockaudit.functions.numeric import ratio, sum_or_zero
-from stockaudit.operators.slices import sku_descriptions
 
 ANOMALY_THRESHOLD = 3.0
 
@@ -52,9 +51,16 @@ def monthly_sku_zscores(sliced: DataFrame) -> DataFrame:
 
 def demand_anomalies(sliced: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """SKU-months with |z| above ``threshold``, one row per description the
-    SKU has in the slice, largest |z| first."""
-    flagged = monthly_sku_zscores(sliced).filter(F.abs(F.col("zscore")) > threshold)
-    return (flagged.join(sku_descriptions(sliced), "sku", "left")
+    SKU has in the slice, largest |z| first.
+
+    One aggregation per (sku, description, year, month) gives both the
+    monthly series and the descriptions, so the slice is scanned once.
+    """
+    cells = sliced.groupBy("sku", "description", "year", "month").agg(F.sum("quantity").alias("quantity"))
+    monthly = cells.groupBy("sku", "year", "month").agg(sum_or_zero(F.col("quantity")).alias("units"))
+    flagged = with_zscores(monthly).filter(F.abs(F.col("zscore")) > threshold)
+    descriptions = cells.select("sku", "description").distinct()
+    return (flagged.join(descriptions, "sku", "left")
             .select("sku", "description", "year", "month", "units", "zscore")
             .orderBy(F.abs(F.col("zscore")).desc(), "sku", "description", "year", "month"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import kernels
 from stockaudit.functions.numeric import abc_class, sum_or_zero
+from stockaudit.session import ensure_checkpoint_dir
 from stockaudit.schema import ABC_A_MAX, ABC_B_MAX
 
 # log2 of the Theta sketch's nominal entries: exact below 16384 distinct
@@ -116,6 +117,10 @@ def approx_top_skus(sales: DataFrame, min_share: float = 0.01,
     summaries = sales.select("sku", "quantity").mapInPandas(
         kernels.heavy_hitter_summarizer(capacity), "sku string, weight double, is_total boolean")
     merged = summaries.groupBy("is_total", "sku").agg(F.sum("weight").alias("weight"))
+    # The merged summaries are small; checkpointing them keeps the pass over
+    # the lines to one although both the total and the counters are read.
+    ensure_checkpoint_dir(sales.sparkSession)
+    merged = merged.checkpoint(eager=True)
     total = merged.filter(F.col("is_total")).select(F.sum("weight")).scalar()
     floor = (F.lit(min_share) - F.lit(1.0 / (capacity + 1))) * total
     return (merged.filter(~F.col("is_total") & (F.col("weight") >= floor))

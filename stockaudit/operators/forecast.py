@@ -15,12 +15,15 @@ and left out. Forecasts cover the ``horizon`` months after the data ends.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions.numeric import ratio, sum_or_zero
 
 
+FORECAST_SCHEMA = "sku string, year int, month int, forecast_units double"
+
+
 def month_index(year: Column, month: Column) -> Column:
     """Months since year 0, so consecutive months differ by one."""
     return year * F.lit(12) + month - F.lit(1)
@@ -41,11 +44,15 @@ def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
     monthly = (sales.select("sku", month_index(F.col("year"), F.col("month")).alias("idx"), "quantity")
                .groupBy("sku", "idx").agg(sum_or_zero(F.col("quantity")).alias("units")))
     if train_until is None:
-        last_ts = sales.select(F.max("invoice_ts")).scalar()
-        last_idx = month_index(F.year(last_ts), F.month(last_ts))
-        partial = F.to_date(last_ts) < F.last_day(last_ts)
-        train_end = last_idx - F.when(partial, F.lit(1)).otherwise(F.lit(0))
-        first_target = last_idx + F.lit(1)
+        # One small job finds where the data ends; the month bounds are then
+        # constants of the plan.
+        last = sales.agg(F.max("invoice_ts").alias("ts")).select(
+            month_index(F.year("ts"), F.month("ts")).alias("idx"),
+            (F.to_date("ts") < F.last_day("ts")).alias("partial")).first()
+        if last is None or last["idx"] is None:
+            return sales.sparkSession.createDataFrame([], FORECAST_SCHEMA)
+        train_end = F.lit(last["idx"] - (1 if last["partial"] else 0))
+        first_target = F.lit(last["idx"] + 1)
     else:
         train_end = F.lit(train_until)
         first_target = F.lit(train_until + 1)
@@ -59,8 +66,11 @@ def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
 
     totals = training.groupBy("idx").agg(F.sum("units").alias("total"))
     _, month = _calendar(F.col("idx"))
-    by_month = totals.groupBy(month.alias("month")).agg(F.avg("total").alias("month_avg"))
-    overall = totals.select(F.avg("total")).scalar()
+    by_month = totals.groupBy(month.alias("month")).agg(
+        F.avg("total").alias("month_avg"), F.sum("total").alias("month_total"), F.count(F.lit(1)).alias("months"))
+    # The window spans the (at most twelve) calendar-month rows.
+    whole = Window.partitionBy()
+    overall = F.sum("month_total").over(whole) / F.sum("months").over(whole)
     season = by_month.select("month", F.coalesce(ratio(F.col("month_avg"), overall), F.lit(1.0)).alias("season"))
 
     targets = level.select("sku", "level", F.explode(

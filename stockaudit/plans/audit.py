@@ -35,10 +35,16 @@ def run_audit_reports(sales: DataFrame, cancellations: DataFrame, out_path: str,
     """Compute and save the six reports under ``out_path/<name>`` and the
     full turnover table under ``out_path/turnover``; return the index of
     what was written (report name, path, rows)."""
+    spark = sales.sparkSession
     reports = audit_reports(sales, cancellations)
     write_reports(reports, out_path, fmt)
-    write_table(reports["sku_turnover"], f"{out_path}/turnover")
-    return read_report_index(sales.sparkSession, out_path, list(reports), fmt)
+    # The standalone turnover table is copied from the saved report rather
+    # than computed from the ledger a second time.
+    saved = spark.read.format(fmt)
+    if fmt == "csv":
+        saved = saved.option("header", "true").schema(reports["sku_turnover"].schema)
+    write_table(saved.load(f"{out_path}/sku_turnover"), f"{out_path}/turnover")
+    return read_report_index(spark, out_path, list(reports), fmt)
 
 
 def audit_report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:

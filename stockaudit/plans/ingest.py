@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockaudit.operators import cleaning, profiling
@@ -60,31 +60,33 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
     Every extract is checked for its required columns before anything is
     written. The report lists lines removed per rule, the total removed,
     the lines left and the size of each ledger, each with its share of the
-    input.
+    input. It is counted from the written dataset, which needs only the
+    partition values and the rule column.
     """
     for raw in raws:
         require_columns(raw)
-    classified = classify(*raws)
-    target = F.col(ledgers.LEDGER_PARTITION)
-    obs = Observation("ingest")
-    observed = classified.observe(
-        obs, F.count(F.lit(1)).alias("input"),
-        *[F.count_if(F.col(cleaning.RULE_COLUMN) == F.lit(r)).alias(r) for r in RULES],
-        F.count_if(target == F.lit(ledgers.SALES)).alias("sales"),
-        F.count_if(target == F.lit(ledgers.CANCELLATIONS)).alias("cancellations"))
-    ledgers.write_partitioned(observed, out_path)
-    m = obs.get
-    total = m["input"]
-    removed = sum(m[r] for r in RULES)
-    steps = [(i + 1, r, m[r]) for i, r in enumerate(RULES)] + [
-        (len(RULES) + 1, "removed_total", removed),
-        (len(RULES) + 2, "remaining", total - removed),
-        (len(RULES) + 3, "sales", m["sales"]),
-        (len(RULES) + 4, "cancellations", m["cancellations"])]
-    spark = classified.sparkSession
-    report = spark.createDataFrame(
-        [(o, s, int(n), (100.0 * n / total) if total else None) for o, s, n in steps],
-        "rule_order int, step string, lines bigint, pct_of_input double")
+    ledgers.write_partitioned(classify(*raws), out_path)
+    spark = raws[0].sparkSession
+    written = spark.read.parquet(out_path)
+    counts = written.groupBy(ledgers.LEDGER_PARTITION, cleaning.RULE_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+    steps = spark.createDataFrame(
+        [(i + 1, r) for i, r in enumerate(RULES)] + [
+            (len(RULES) + 1, "removed_total"), (len(RULES) + 2, "remaining"),
+            (len(RULES) + 3, ledgers.SALES), (len(RULES) + 4, ledgers.CANCELLATIONS)],
+        "rule_order int, step string")
+    target, rule = F.col(ledgers.LEDGER_PARTITION), F.col(cleaning.RULE_COLUMN)
+    step = (F.when(target == F.lit(ledgers.REJECTED), rule).otherwise(target))
+    by_step = counts.groupBy(step.alias("step")).agg(F.sum("n").alias("n"))
+    totals = counts.agg(F.sum("n").alias("total"),
+                        F.sum(F.when(target == F.lit(ledgers.REJECTED), F.col("n"))).alias("removed"))
+    t = totals.select(F.struct("total", "removed")).scalar()
+    lines = (F.when(F.col("step") == "removed_total", F.coalesce(t["removed"], F.lit(0)))
+             .when(F.col("step") == "remaining", t["total"] - F.coalesce(t["removed"], F.lit(0)))
+             .otherwise(F.coalesce(F.col("n"), F.lit(0))))
+    report = (steps.join(by_step, "step", "left")
+              .select("rule_order", "step", lines.cast("bigint").alias("lines"),
+                      (lines * F.lit(100.0) / F.nullif(t["total"], F.lit(0))).alias("pct_of_input"))
+              .orderBy("rule_order"))
     return IngestResult(out_path, report)
 
 

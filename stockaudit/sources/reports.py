@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def write_reports(reports: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
-    """Save each report under ``path/<name>``."""
-    for name, df in reports.items():
-        write_table(df, f"{path}/{name}", fmt)
+def write_reports(reports: dict[str, DataFrame], path: str, fmt: str = "parquet", parallel: int = 4) -> None:
+    """Save each report under ``path/<name>``.
+
+    Reports are independent, so up to ``parallel`` of them are written at
+    once from separate threads; Spark schedules their jobs side by side and
+    small reports no longer wait for each other.
+    """
+    if parallel <= 1 or len(reports) <= 1:
+        for name, df in reports.items():
+            write_table(df, f"{path}/{name}", fmt)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(reports))) as pool:
+        futures = [pool.submit(write_table, df, f"{path}/{name}", fmt) for name, df in reports.items()]
+        for f in futures:
+            f.result()
 
 
 def read_report_index(spark: SparkSession, path: str, names: list[str], fmt: str = "parquet") -> DataFrame:

@@ -12,6 +12,7 @@ lines are accepted: no watermark is involved.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockaudit.plans.ingest import CURRENT_EXTRACT, LEGACY_EXTRACT, classify
@@ -22,9 +23,19 @@ from stockaudit.streaming.sources import run_to_end, stream_files, text_schema
 
 
 def start_ledger_ingest(raw_streams: list[DataFrame], out_path: str, checkpoint: str,
-                        available_now: bool = False, trigger_interval: str = "1 minute") -> StreamingQuery:
+                        available_now: bool = False, trigger_interval: str = "1 minute",
+                        spread_to: int | None = None) -> StreamingQuery:
     """Start appending the classified lines of ``raw_streams`` to the ledger
-    dataset at ``out_path``."""
+    dataset at ``out_path``.
+
+    ``spread_to`` hashes each micro-batch's lines on their stored position
+    over that many tasks, for arrivals of few files that are each read by a
+    single task; leave it unset when batches span many file splits.
+    """
+    if spread_to:
+        raw_streams = [s.repartition(spread_to, F.xxhash64(F.col("_metadata.file_path"),
+                                                           F.col("_metadata.row_index")))
+                       for s in raw_streams]
     writer = (classify(*raw_streams).writeStream.format("parquet")
               .partitionBy(ledgers.LEDGER_PARTITION, "year")
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -39,6 +50,8 @@ def incremental_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
                             text_schema(spark, table_path(tables_dir, name)))
                for name in (CURRENT_EXTRACT, LEGACY_EXTRACT)]
     out = scratch_path(spark, "stream-ledgers")
-    run_to_end(start_ledger_ingest(streams, out, f"{out}-checkpoint", available_now=True))
+    # Each table is a single file, read by one task unless spread.
+    run_to_end(start_ledger_ingest(streams, out, f"{out}-checkpoint", available_now=True,
+                                   spread_to=spark.sparkContext.defaultParallelism))
     sales, cancellations = ledgers.read_ledgers(spark, out)
     return sales.unionByName(cancellations)
