@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import kernels
 from stockaudit.functions.numeric import ratio, sum_or_zero
+from stockaudit.session import materialize
 
 ANOMALY_THRESHOLD = 3.0
 
@@ -53,10 +54,12 @@ def demand_anomalies(sliced: DataFrame, threshold: float = ANOMALY_THRESHOLD) ->
     """SKU-months with |z| above ``threshold``, one row per description the
     SKU has in the slice, largest |z| first.
 
-    One aggregation per (sku, description, year, month) gives both the
-    monthly series and the descriptions, so the slice is scanned once.
+    One aggregation per (sku, description, year, month), materialized once,
+    gives both the monthly series and the descriptions, so the slice is
+    scanned once.
     """
-    cells = sliced.groupBy("sku", "description", "year", "month").agg(F.sum("quantity").alias("quantity"))
+    cells = materialize(
+        sliced.groupBy("sku", "description", "year", "month").agg(F.sum("quantity").alias("quantity")))
     monthly = cells.groupBy("sku", "year", "month").agg(sum_or_zero(F.col("quantity")).alias("units"))
     flagged = with_zscores(monthly).filter(F.abs(F.col("zscore")) > threshold)
     descriptions = cells.select("sku", "description").distinct()

@@ -14,6 +14,9 @@ answers with bounded tasks:
   execution broadcasts that side when it is small and splits skewed keys.
 
 Optional ``by`` columns rank within groups (per year, per country).
+
+The input, normally one row per product, is read several times, so it is
+materialized once under the checkpoint folder first.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockaudit.session import materialize
+
 _VALUE = "__rank_value"
 _COUNT = "__rank_count"
 _BUCKET = "__rank_bucket"
@@ -94,6 +99,7 @@ def with_percent_rank(df: DataFrame, value: str, by: Sequence[str] = (),
     value; tied values share a position and nulls rank last, together.
     This equals ``percent_rank()`` over ``value`` descending, nulls last.
     """
+    df = materialize(df)
     ranked = _join_null_safe(df, value_ranks(df, value, by), list(by) + [value])
     n = F.col("n_rows")
     pos = F.when(n <= 1, F.lit(0.0)).otherwise(F.col("n_greater") / (n - F.lit(1)))
@@ -111,6 +117,7 @@ def with_row_position(df: DataFrame, value: str, tiebreak: str, by: Sequence[str
     ``tiebreak`` alone.
     """
     by = list(by)
+    df = materialize(df)
     ranked = _join_null_safe(df, value_ranks(df, value, by), by + [value])
     salted = ranked.withColumn(_SALT, F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(_TIE_SALTS)))
     slices = salted.groupBy(*by, value, _SALT).agg(F.count(F.lit(1)).alias(_COUNT))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions.numeric import abc_class, percent, sum_or_zero
 from stockaudit.operators.ranking import with_row_position
 from stockaudit.schema import ABC_A_MAX, ABC_B_MAX, DEFAULT_COUNTRIES
+from stockaudit.session import materialize
 
 
 def _member(col: str, values: Iterable | None):
@@ -114,11 +115,11 @@ def sliced_cancellation_rate(sliced: DataFrame, cancellations: DataFrame, min_un
     rate of units cancelled (all cancellations, absolute, unrounded), one
     row per description the SKU has in the slice.
 
-    Sales are aggregated once per (sku, description); that table gives both
-    the units sold and the descriptions. The top set has at most ``n`` rows
+    Sales are aggregated once per (sku, description) and materialized; that
+    table gives both the units sold and the descriptions. The top set has at most ``n`` rows
     and is broadcast.
     """
-    pairs = sliced.groupBy("sku", "description").agg(F.sum("quantity").alias("quantity"))
+    pairs = materialize(sliced.groupBy("sku", "description").agg(F.sum("quantity").alias("quantity")))
     sold = pairs.groupBy("sku").agg(sum_or_zero(F.col("quantity")).alias("sold"))
     cancelled = cancellations.groupBy("sku").agg(sum_or_zero(F.abs(F.col("quantity"))).alias("cancelled"))
     rates = (sold.join(cancelled, "sku", "left").fillna(0.0, ["cancelled"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions.numeric import abc_class, round_half_away
 from stockaudit.operators.ranking import with_percent_rank
 from stockaudit.schema import ABC_A_MAX, ABC_B_MAX
+from stockaudit.session import materialize
 
 
 def sku_turnover(sales: DataFrame, a: float = ABC_A_MAX, b: float = ABC_B_MAX) -> DataFrame:
@@ -44,12 +45,13 @@ def top_sku_seasonality(sales: DataFrame, n: int = 10) -> DataFrame:
     """Monthly units and revenue of the SKUs found in the ``n`` best-selling
     (sku, description) rows, over all lines and descriptions of those SKUs.
 
-    One aggregation at (sku, description, year, month) feeds both the
-    ranking and the monthly figures, so sales are scanned once; the top set
-    holds at most ``n`` SKUs and is broadcast to a semi-join.
+    One aggregation at (sku, description, year, month), materialized once,
+    feeds both the ranking and the monthly figures, so sales are scanned
+    once; the top set holds at most ``n`` SKUs and is broadcast to a
+    semi-join.
     """
-    cells = sales.groupBy("sku", "description", "year", "month").agg(
-        F.sum("quantity").alias("units"), F.sum("line_value").alias("revenue"))
+    cells = materialize(sales.groupBy("sku", "description", "year", "month").agg(
+        F.sum("quantity").alias("units"), F.sum("line_value").alias("revenue")))
     top = (cells.groupBy("sku", "description").agg(F.sum("units").alias("units"))
            .orderBy(F.col("units").desc_nulls_last(), "sku", "description").limit(n)
            .select("sku").distinct())

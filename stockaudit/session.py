@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on. Adaptive execution re-plans joins and
 # coalesces small shuffle partitions at run time, and splits skewed join
@@ -63,3 +63,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Used for small aggregates (one row per product, pair or month) that a
+    plan reads in several branches: each branch prunes different columns,
+    so Spark cannot share one computation between them and would scan the
+    ledger once per branch. The checkpoint cuts the lineage, so a lost
+    executor does not force the scan to run again either.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
