@@ -34,15 +34,17 @@ def _pad2(c: Column) -> Column:
     return F.lpad(c, 2, "0")
 
 
-def timestamp(c: Column) -> Column:
-    """ISO ``YYYY-MM-DD HH:MM:SS`` or month-first ``M/D/YYYY H:MM`` text to a
-    zone-less timestamp. The text is rewritten to ISO and cast, so no session
-    time zone is involved; impossible dates give null."""
+def timestamp(c: Column, day_first: bool = False) -> Column:
+    """ISO ``YYYY-MM-DD HH:MM:SS`` or slash ``M/D/YYYY H:MM`` text (``D/M/YYYY``
+    when ``day_first``) to a zone-less timestamp. The text is rewritten to
+    ISO and cast, so no session time zone is involved; impossible dates give
+    null."""
     s = strip(c)
+    month_group, day_group = (2, 1) if day_first else (1, 2)
     us = F.concat(
         F.regexp_extract(s, _US_TS, 3), F.lit("-"),
-        _pad2(F.regexp_extract(s, _US_TS, 1)), F.lit("-"),
-        _pad2(F.regexp_extract(s, _US_TS, 2)), F.lit(" "),
+        _pad2(F.regexp_extract(s, _US_TS, month_group)), F.lit("-"),
+        _pad2(F.regexp_extract(s, _US_TS, day_group)), F.lit(" "),
         _pad2(F.regexp_extract(s, _US_TS, 4)), F.lit(":"),
         F.regexp_extract(s, _US_TS, 5), F.lit(":00"))
     iso = F.when(s.rlike(_ISO_TS), s).when(s.rlike(_US_TS), us)

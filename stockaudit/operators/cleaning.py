@@ -22,11 +22,11 @@ from stockaudit.sources.extracts import standardize_columns, union_extracts
 RULE_COLUMN = "rule"
 
 
-def coerce_types(std: DataFrame) -> DataFrame:
+def coerce_types(std: DataFrame, day_first: bool = False) -> DataFrame:
     """Parse timestamp, quantity, price and customer from text; unreadable
-    values become null."""
+    values become null. Slash dates are month first unless ``day_first``."""
     return std.withColumns({
-        "invoice_ts": parse.timestamp(F.col("invoice_ts")),
+        "invoice_ts": parse.timestamp(F.col("invoice_ts"), day_first),
         "quantity": parse.number(F.col("quantity")),
         "unit_price": parse.number(F.col("unit_price")),
         "customer_id": parse.whole_number(F.col("customer_id")),
@@ -50,11 +50,11 @@ def flag_cancellations(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> Data
     return df.withColumn("is_cancelled", F.col("invoice_no").startswith(prefix))
 
 
-def canonical_lines(*raws: DataFrame) -> DataFrame:
+def canonical_lines(*raws: DataFrame, day_first: bool = False) -> DataFrame:
     """Typed, normalized and flagged lines of every raw extract, before any
     line is removed. Headers are mapped per extract, then extracts stack."""
     std = union_extracts(*[standardize_columns(r) for r in raws])
-    return flag_cancellations(normalize_text(coerce_types(std))).select(*CANONICAL_COLUMNS)
+    return flag_cancellations(normalize_text(coerce_types(std, day_first))).select(*CANONICAL_COLUMNS)
 
 
 def _known(c: Column) -> Column:
@@ -73,6 +73,36 @@ def rule_predicates(system_codes=SYSTEM_CODES, blank_descriptions=BLANK_DESCRIPT
     }
 
 
+def _drop(df: DataFrame, rule: str, predicates: dict[str, Column]) -> DataFrame:
+    return keep_rows(df, ~predicates[rule], df.columns)
+
+
+def drop_invalid_dates(df: DataFrame) -> DataFrame:
+    """Rule 1: remove lines whose timestamp could not be read."""
+    return _drop(df, "invalid_date", rule_predicates())
+
+
+def drop_nonpositive_prices(df: DataFrame) -> DataFrame:
+    """Rule 2: remove lines priced at or below zero unless cancelled; a
+    missing price stays."""
+    return _drop(df, "nonpositive_price", rule_predicates())
+
+
+def drop_zero_quantities(df: DataFrame) -> DataFrame:
+    """Rule 3: remove lines with quantity 0; negative and missing stay."""
+    return _drop(df, "zero_quantity", rule_predicates())
+
+
+def drop_system_codes(df: DataFrame, codes=SYSTEM_CODES) -> DataFrame:
+    """Rule 4: remove bookkeeping codes (exact match after normalization)."""
+    return _drop(df, "system_code", rule_predicates(system_codes=codes))
+
+
+def drop_blank_descriptions(df: DataFrame) -> DataFrame:
+    """Rule 5: remove descriptions that are empty or mean "missing"."""
+    return _drop(df, "blank_description", rule_predicates())
+
+
 def first_failed_rule(predicates: dict[str, Column] | None = None) -> Column:
     """Name of the first rule the line fails, or null when it passes all."""
     predicates = predicates or rule_predicates()

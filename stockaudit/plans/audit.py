@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockaudit.operators import quality, reconciliation, turnover
+from stockaudit.operators.anomalies import demand_anomalies as demand_anomalies_of
 from stockaudit.operators.anomalies import sku_month_series as month_series
+from stockaudit.operators.slices import slice_sales as slice_sales_of
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
-from stockaudit.sources.reports import read_report_index, write_reports, write_table
+from stockaudit.sources.reports import read_report_index, write_reports, write_table, write_turnover
 
 
 def audit_reports(sales: DataFrame, cancellations: DataFrame) -> dict[str, DataFrame]:
@@ -31,19 +33,23 @@ def audit_reports(sales: DataFrame, cancellations: DataFrame) -> dict[str, DataF
     }
 
 
-def run_audit_reports(sales: DataFrame, cancellations: DataFrame, out_path: str, fmt: str = "parquet") -> DataFrame:
+def run_audit_reports(sales: DataFrame, cancellations: DataFrame, out_path: str, fmt: str = "parquet",
+                      with_anomalies: bool = False) -> DataFrame:
     """Compute and save the six reports under ``out_path/<name>`` and the
     full turnover table under ``out_path/turnover``; return the index of
-    what was written (report name, path, rows)."""
+    what was written (report name, path, rows). ``with_anomalies`` adds the
+    default slice's demand anomalies as a seventh report."""
     spark = sales.sparkSession
     reports = audit_reports(sales, cancellations)
+    if with_anomalies:
+        reports["demand_anomalies"] = demand_anomalies_of(slice_sales_of(sales))
     write_reports(reports, out_path, fmt)
     # The standalone turnover table is copied from the saved report rather
     # than computed from the ledger a second time.
     saved = spark.read.format(fmt)
     if fmt == "csv":
         saved = saved.option("header", "true").schema(reports["sku_turnover"].schema)
-    write_table(saved.load(f"{out_path}/sku_turnover"), f"{out_path}/turnover")
+    write_turnover(saved.load(f"{out_path}/sku_turnover"), f"{out_path}/turnover")
     return read_report_index(spark, out_path, list(reports), fmt)
 
 

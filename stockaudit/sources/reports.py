@@ -16,6 +16,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def write_turnover(turnover: DataFrame, path: str) -> None:
+    """Save the whole turnover table as Parquet, replacing ``path``."""
+    write_table(turnover, path)
+
+
 def write_reports(reports: dict[str, DataFrame], path: str, fmt: str = "parquet", parallel: int = 4) -> None:
     """Save each report under ``path/<name>``.
 
