@@ -1,5 +1,5 @@
--- Canonical lines with the first cleaning rule each fails (null if none)
--- and the derived ledger fields.
+-- Canonical lines (with their extract) with the first cleaning rule each
+-- fails (null if none) and the derived ledger fields.
 SELECT c.*,
        CASE WHEN invoice_ts IS NULL THEN 'invalid_date'
             WHEN unit_price <= 0 AND NOT is_cancelled THEN 'nonpositive_price'
@@ -13,5 +13,5 @@ SELECT c.*,
        dayname(invoice_ts) AS weekday,
        CAST(hour(invoice_ts) AS INTEGER) AS hour
 FROM (
--- include: canonical_lines
+-- include: canonical_source_lines
 ) c

@@ -9,7 +9,7 @@ the quarantine and the cleaning log so the three always agree.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.functions import parse, text
@@ -218,3 +218,26 @@ def cancellation_share(*raws: DataFrame) -> DataFrame:
         F.col("cancelled_lines").cast("bigint"), F.col("total_lines").cast("bigint"),
         (F.col("cancelled_lines") * F.lit(100.0) / F.nullif(F.col("total_lines"), F.lit(0)))
         .alias("cancelled_pct"))
+
+
+def rejected_lines_by_source(extracts: dict[str, DataFrame]) -> DataFrame:
+    """Rejected lines per extract, invoice month and first failed rule, with
+    the extract-month's line count and the rejected share of it; lines
+    whose date cannot be read have no month.
+
+    Lines are counted per (extract, month, rule) first; the share is a
+    window over that small table.
+    """
+    parts = [with_rule(canonical_lines(raw)).select(
+        F.lit(name).alias("source"), F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month"),
+        RULE_COLUMN) for name, raw in extracts.items()]
+    lines = parts[0]
+    for p in parts[1:]:
+        lines = lines.unionByName(p)
+    counts = lines.groupBy("source", "year", "month", RULE_COLUMN).agg(F.count(F.lit(1)).alias("lines"))
+    month_lines = F.sum("lines").over(Window.partitionBy("source", "year", "month"))
+    return (counts.withColumn("month_lines", month_lines)
+            .filter(F.col(RULE_COLUMN).isNotNull())
+            .select("source", "year", "month", RULE_COLUMN, F.col("lines").cast("bigint"),
+                    F.col("month_lines").cast("bigint"),
+                    (F.col("lines") * F.lit(100.0) / F.col("month_lines")).alias("pct_of_month")))

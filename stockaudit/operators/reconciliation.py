@@ -125,3 +125,15 @@ def first_negative_balance_month(sales: DataFrame, cancellations: DataFrame) ->
     negative = monthly.withColumn("running_net", running).filter(F.col("running_net") < 0)
     first = negative.groupBy("sku").agg(F.min(F.struct("year", "month", "running_net")).alias("f"))
     return first.select("sku", "f.year", "f.month", "f.running_net")
+
+
+def customer_cancellation_rate(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Per known customer in either ledger: sales and cancellation lines,
+    units sold, absolute units cancelled and the unrounded rate (null when
+    nothing was sold). Lines without a customer are left out."""
+    lines = movements(sales, cancellations, ["customer_id", "quantity"]).filter(F.col("customer_id").isNotNull())
+    agg = lines.groupBy("customer_id").agg(
+        F.count_if(F.col(FROM_SALES)).cast("bigint").alias("sales_lines"),
+        F.count_if(~F.col(FROM_SALES)).cast("bigint").alias("cancel_lines"),
+        sum_or_zero(_sold()).alias("units_sold"), sum_or_zero(_cancelled_abs()).alias("units_cancelled"))
+    return agg.withColumn("cancel_rate_pct", percent(F.col("units_cancelled"), F.col("units_sold")))

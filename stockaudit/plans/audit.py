@@ -157,6 +157,10 @@ def sku_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_series(sales)
 
 
+def customer_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciliation.customer_cancellation_rate(*load_ledgers(spark, tables_dir))
+
+
 def ledger_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write both ledgers partitioned by ledger and year, then read them back
     in declared order; the read names the year range it needs, which prunes

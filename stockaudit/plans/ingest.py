@@ -167,3 +167,9 @@ def extract_overlap_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "merged-extract")
     write_merged_extract(current, legacy, path)
     return spark.read.parquet(path)
+
+
+def rejected_lines_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where rejected lines come from: per extract, month and rule."""
+    current, legacy = load_spread_extracts(spark, tables_dir)
+    return cleaning.rejected_lines_by_source({CURRENT_EXTRACT: current, LEGACY_EXTRACT: legacy})

@@ -38,9 +38,13 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     expected.columns = [c.lower() for c in expected.columns]
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for df in (actual, expected):
-        for c in df.columns:
-            if not (pd.api.types.is_float_dtype(df[c])):
+    for c in actual.columns:
+        numeric = [pd.api.types.is_numeric_dtype(df[c]) and not pd.api.types.is_bool_dtype(df[c])
+                   for df in (actual, expected)]
+        for df in (actual, expected):
+            if any(numeric):
+                df[c] = pd.to_numeric(df[c].map(_clean), errors="coerce").astype("float64")
+            else:
                 df[c] = df[c].map(_clean).astype(str)
     cols = list(actual.columns)
     a = actual.sort_values(cols).reset_index(drop=True)

@@ -24,7 +24,7 @@ CHECKED = [
     "sku_month_series", "ledger_reload", "filter_options", "slice_sales", "sales_kpis", "revenue_abc_summary",
     "monthly_revenue", "sliced_cancellation_rate", "sku_descriptions", "monthly_sku_zscores",
     "demand_anomalies", "negative_balances", "audit_counts", "kpis_by_slice", "monthly_revenue_by_country",
-    "anomalies_by_country",
+    "anomalies_by_country", "rejected_lines_by_source", "customer_cancellation_rate",
 ]
 
 
