@@ -90,7 +90,8 @@ def iterative_anomaly_trimming(sliced: DataFrame, threshold: float = ANOMALY_THR
     series has one row per month with sales, whatever the number of lines.
     """
     monthly = monthly_units(sliced)
-    buckets = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = sliced.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    buckets = int(setting) if setting.isdigit() else 200
     bucket = F.pmod(F.xxhash64("sku"), F.lit(buckets))
     return monthly.groupBy(bucket.alias("bucket")).applyInPandas(
         kernels.series_trimmer(threshold), schema=TRIMMING_SCHEMA)

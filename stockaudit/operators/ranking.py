@@ -71,6 +71,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         _INNER, F.coalesce(F.sum(_COUNT).over(_before(by + [_BUCKET], F.col(_VALUE).desc_nulls_last())),
                            F.lit(0)))
     buckets = vc.groupBy(*by, _BUCKET).agg(F.sum(_COUNT).alias(_BUCKET_ROWS))
+    # One row per bucket: the offset windows see at most a few hundred rows
+    # per group, however many rows are ranked.
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
     buckets = buckets.select(
         *by, _BUCKET,

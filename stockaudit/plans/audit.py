@@ -168,7 +168,8 @@ def ledger_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales, cancellations = load_ledgers(spark, tables_dir)
     path = scratch_path(spark, "ledgers")
     ledgers.write_ledgers(sales, cancellations, path)
-    years = [r[0] for r in sales.select("year").unionByName(cancellations.select("year")).distinct().collect()]
+    years = sorted(set(ledgers.written_years(spark, path, ledgers.SALES))
+                   | set(ledgers.written_years(spark, path, ledgers.CANCELLATIONS)))
     back_sales, back_cancellations = ledgers.read_ledgers(spark, path, years=years)
     return back_sales.unionByName(back_cancellations)
 

@@ -66,6 +66,22 @@ def read_ledgers(spark: SparkSession, path: str, years: Iterable[int] | None = N
             conform(read_ledger(spark, path, CANCELLATIONS, years)))
 
 
+def written_years(spark: SparkSession, path: str, ledger: str = SALES) -> list[int]:
+    """Years present in one ledger of the dataset, from its partition folder
+    names; no data file is read."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{LEDGER_PARTITION}={ledger}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    years = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("year=") and name[5:].lstrip("-").isdigit():
+            years.append(int(name[5:]))
+    return sorted(years)
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected lines with the first rule each failed."""
     return read_ledger(spark, path, REJECTED).select(*CANONICAL_COLUMNS, "rule")

@@ -27,6 +27,10 @@ def spread(df: DataFrame) -> DataFrame:
     unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
