@@ -63,22 +63,29 @@ def _before(partition: Sequence, order: Column) -> Window:
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct (``by``, ``value``) with ``n_greater`` (rows of
     the same group whose value is strictly greater; nulls count as smallest)
-    and ``n_rows`` (rows in the group)."""
+    and ``n_rows`` (rows in the group).
+
+    Values are collapsed with map-side partial counts first, then hashed on
+    their bucket once: the prefix count inside each bucket and the bucket
+    totals both run on that partitioning without another shuffle. The table
+    of bucket offsets has one row per bucket, a number bounded by the range
+    of a double, and is broadcast.
+    """
     by = list(by)
-    vc = (df.groupBy(*by, F.col(value).alias(_VALUE)).agg(F.count(F.lit(1)).alias(_COUNT))
-          .withColumn(_BUCKET, _order_bucket(F.col(_VALUE))))
+    vc = df.groupBy(*by, F.col(value).alias(_VALUE)).agg(F.count(F.lit(1)).alias(_COUNT))
+    vc = vc.withColumn(_BUCKET, _order_bucket(F.col(_VALUE))).repartition(*by, _BUCKET)
     inner = vc.withColumn(
         _INNER, F.coalesce(F.sum(_COUNT).over(_before(by + [_BUCKET], F.col(_VALUE).desc_nulls_last())),
                            F.lit(0)))
     buckets = vc.groupBy(*by, _BUCKET).agg(F.sum(_COUNT).alias(_BUCKET_ROWS))
-    # One row per bucket: the offset windows see at most a few hundred rows
+    # One row per bucket: the offset windows see at most a few thousand rows
     # per group, however many rows are ranked.
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
     buckets = buckets.select(
         *by, _BUCKET,
         F.coalesce(F.sum(_BUCKET_ROWS).over(_before(by, F.col(_BUCKET).desc())), F.lit(0)).alias(_OFFSET),
         F.sum(_BUCKET_ROWS).over(whole).alias(_TOTAL))
-    return (inner.join(buckets, by + [_BUCKET])
+    return (inner.join(F.broadcast(buckets) if not by else buckets, by + [_BUCKET])
             .select(*by, F.col(_VALUE).alias(value),
                     (F.col(_OFFSET) + F.col(_INNER)).cast("bigint").alias("n_greater"),
                     F.col(_TOTAL).cast("bigint").alias("n_rows")))
