@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.operators import quality, reconciliation, turnover
-from stockaudit.operators.anomalies import demand_anomalies as demand_anomalies_of
-from stockaudit.operators.anomalies import sku_month_series as month_series
-from stockaudit.operators.slices import slice_sales as slice_sales_of
+from stockaudit.operators import anomalies, quality, reconciliation, slices, turnover
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
@@ -42,7 +39,7 @@ def run_audit_reports(sales: DataFrame, cancellations: DataFrame, out_path: str,
     spark = sales.sparkSession
     reports = audit_reports(sales, cancellations)
     if with_anomalies:
-        reports["demand_anomalies"] = demand_anomalies_of(slice_sales_of(sales))
+        reports["demand_anomalies"] = anomalies.demand_anomalies(slices.slice_sales(sales))
     write_reports(reports, out_path, fmt)
     # The standalone turnover table is copied from the saved report rather
     # than computed from the ledger a second time.
@@ -154,7 +151,7 @@ def first_negative_balance_month(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sku_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales, _ = load_ledgers(spark, tables_dir)
-    return month_series(sales)
+    return anomalies.sku_month_series(sales)
 
 
 def customer_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
