@@ -43,6 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        # A folder set with SparkContext.setCheckpointDir after start-up.
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(

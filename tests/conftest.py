@@ -21,10 +21,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stockaudit-tests-"))
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(
+            session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="stockaudit-tests-"))
     yield session
 
 
