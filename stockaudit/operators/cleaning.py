@@ -241,3 +241,24 @@ def rejected_lines_by_source(extracts: dict[str, DataFrame]) -> DataFrame:
             .select("source", "year", "month", RULE_COLUMN, F.col("lines").cast("bigint"),
                     F.col("month_lines").cast("bigint"),
                     (F.col("lines") * F.lit(100.0) / F.col("month_lines")).alias("pct_of_month")))
+
+
+def extract_overlap_differences(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Invoices delivered in both extracts, with each copy's canonical line
+    count, units and value, and whether the copies disagree.
+
+    Each extract is reduced to one row per invoice before the join, so the
+    join sees invoices, not lines; sums skip nulls and are 0 when nothing is
+    added.
+    """
+    def per_invoice(raw: DataFrame, tag: str) -> DataFrame:
+        lines = canonical_lines(raw)
+        return lines.groupBy("invoice_no").agg(
+            F.count(F.lit(1)).cast("bigint").alias(f"{tag}_lines"),
+            F.coalesce(F.sum("quantity"), F.lit(0.0)).alias(f"{tag}_units"),
+            F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0.0)).alias(f"{tag}_value"))
+    both = per_invoice(current, "current").join(per_invoice(legacy, "legacy"), "invoice_no")
+    differs = ((F.col("current_lines") != F.col("legacy_lines"))
+               | (F.col("current_units") != F.col("legacy_units"))
+               | (F.abs(F.col("current_value") - F.col("legacy_value")) > F.lit(1e-6)))
+    return both.withColumn("differs", differs)

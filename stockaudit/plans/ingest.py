@@ -173,3 +173,8 @@ def rejected_lines_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where rejected lines come from: per extract, month and rule."""
     current, legacy = load_spread_extracts(spark, tables_dir)
     return cleaning.rejected_lines_by_source({CURRENT_EXTRACT: current, LEGACY_EXTRACT: legacy})
+
+
+def extract_overlap_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the copies of twice-delivered invoices differ between extracts."""
+    return cleaning.extract_overlap_differences(*load_spread_extracts(spark, tables_dir))

@@ -43,3 +43,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_each_line_is_parsed_once(spark, sf001):
+    from stockaudit.operators import cleaning
+    from stockaudit.plans.ingest import classify, load_extracts
+    current, legacy = load_extracts(spark, sf001)
+    for df in (classify(current, legacy), cleaning.clean_lines(cleaning.canonical_lines(current, legacy)),
+               cleaning.rejected_lines(cleaning.canonical_lines(current, legacy))):
+        plan = _plan(df)
+        # One title-case per extract: the parse is not repeated by a filter.
+        assert plan.count("initcap(") == 2
