@@ -1,5 +1,5 @@
-"""Sixteen hand-written raw lines with every cleaning case, and the results
-worked out by hand from the rules each operator states."""
+"""Sixteen raw lines made up for the test, covering every cleaning case, and
+the results worked out by hand from the rules each operator states."""
 
 from __future__ import annotations
 

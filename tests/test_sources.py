@@ -18,17 +18,18 @@ from tests.frames import raw_frame
 
 def test_read_transactions_takes_the_first_existing_csv(spark, scratch):
     path = os.path.join(scratch, "lines.csv")
+    # Made-up lines for the test, in the older header spelling.
     with open(path, "w", encoding="utf-8") as f:
         f.write('InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n')
-        f.write('536365," 85123A","WHITE, HANGING HEART",6,12/1/2010 8:26,2.55,17850.0,United Kingdom\n')
-        f.write('536366,22633,,,,,,United Kingdom\n')
+        f.write('900001," 11111A","BLUE, STRIPED JUG",6,12/1/2010 8:26,2.55,10001.0,United Kingdom\n')
+        f.write('900002,22222,,,,,,United Kingdom\n')
     raw = read_transactions(spark, [os.path.join(scratch, "missing.csv"), path])
     assert dict(raw.dtypes) == {c: "string" for c in raw.columns}
     rows = raw.collect()
-    assert rows[0]["Description"] == "WHITE, HANGING HEART" and rows[0]["StockCode"] == " 85123A"
+    assert rows[0]["Description"] == "BLUE, STRIPED JUG" and rows[0]["StockCode"] == " 11111A"
     assert rows[1]["Description"] is None
     canon = cleaning.canonical_lines(raw).collect()
-    assert canon[0].invoice_ts == dt.datetime(2010, 12, 1, 8, 26) and canon[0].customer_id == 17850
+    assert canon[0].invoice_ts == dt.datetime(2010, 12, 1, 8, 26) and canon[0].customer_id == 10001
     assert canon[1].description == "Nan"
 
 
