@@ -1,4 +1,5 @@
-"""Edge cases of thresholds, z-scores, ABC borders and slices."""
+"""Edge cases of thresholds, z-scores, ABC borders and slices, on ledger rows
+made up for the test."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import parse, text
 
+# Text samples made up for the test.
 SAMPLES = [
     "CHILD'S T-LIGHT", "crème brûlée", "ÉCOLE MATERNELLE", "o'neill", "3D PRINT", "a1b2c3", "x y",
     "HELLO-WORLD", "  padded  ", "\tTAB\t", "　ideo　", "ALREADY Title", "mIxEd CaSe", "", "ß-STRASSE",
