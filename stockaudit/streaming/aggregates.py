@@ -87,11 +87,65 @@ def start_sku_turnover(sales_stream: DataFrame, partials_path: str, checkpoint:
     return _start(writer, available_now, trigger_interval)
 
 
+_PARTIAL_SUMS = ["lines", "units", "units_n", "revenue", "revenue_n"]
+
+
+def _sum_partials(df: DataFrame) -> DataFrame:
+    return df.groupBy("sku", "invoice_no").agg(*[F.sum(c).alias(c) for c in _PARTIAL_SUMS])
+
+
+def _snapshots(spark: SparkSession, partials_path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{partials_path.rstrip('/')}-snapshots")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    out = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and name[5:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[5:]))
+    return sorted(out)
+
+
+def compact_sku_turnover(spark: SparkSession, partials_path: str) -> int | None:
+    """Fold every stored batch into one snapshot of sums per (sku, invoice).
+
+    The snapshot is written beside the partials as ``upto=<last batch>``;
+    readers then combine the newest snapshot with the batches after it, so
+    a read no longer grows with the number of batches. Nothing is deleted:
+    batches folded into a snapshot can be removed by whoever manages the
+    storage. Returns the last batch id folded in, or None if there is none.
+    """
+    current = _current_partials(spark, partials_path)
+    if current is None:
+        return None
+    data, last = current
+    if last is None:
+        return None
+    _sum_partials(data).write.mode("overwrite").parquet(f"{partials_path.rstrip('/')}-snapshots/upto={last}")
+    return last
+
+
+def _current_partials(spark: SparkSession, partials_path: str):
+    """All partial sums to date: the newest snapshot plus later batches,
+    and the last batch id they cover."""
+    snaps = _snapshots(spark, partials_path)
+    batches = spark.read.parquet(partials_path)
+    last = batches.agg(F.max("batch")).first()[0]
+    if not snaps:
+        return batches.drop("batch"), last
+    upto = snaps[-1]
+    snapshot = spark.read.parquet(f"{partials_path.rstrip('/')}-snapshots/upto={upto}")
+    later = batches.filter(F.col("batch") > upto).drop("batch")
+    return snapshot.unionByName(later), max(last, upto) if last is not None else upto
+
+
 def read_sku_turnover(spark: SparkSession, partials_path: str) -> DataFrame:
     """Current per-SKU lines, units, revenue and distinct invoices."""
-    per_invoice = spark.read.parquet(partials_path).groupBy("sku", "invoice_no").agg(
-        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("units_n").alias("units_n"),
-        F.sum("revenue").alias("revenue"), F.sum("revenue_n").alias("revenue_n"))
+    data, _ = _current_partials(spark, partials_path)
+    per_invoice = _sum_partials(data)
     per_sku = per_invoice.groupBy("sku").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("units").alias("units"),
         F.sum("units_n").alias("units_n"), F.sum("revenue").alias("revenue"),

@@ -42,6 +42,7 @@ def test_sku_turnover_survives_restart(spark, odd_ledgers, scratch):
     _land(sales.limit(30000), landing, "a", 3)
     run_to_end(aggregates.start_sku_turnover(stream_ledger(spark, landing, "*.parquet", 1), out, ckpt,
                                              available_now=True))
+    assert aggregates.compact_sku_turnover(spark, out) == 2
     # The job stops; more lines arrive; it restarts from its checkpoint.
     _land(sales.exceptAll(sales.limit(30000)), landing, "b", 2)
     run_to_end(aggregates.start_sku_turnover(stream_ledger(spark, landing, "*.parquet", 1), out, ckpt,
