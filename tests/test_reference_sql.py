@@ -25,7 +25,7 @@ CHECKED = [
     "monthly_revenue", "sliced_cancellation_rate", "sku_descriptions", "monthly_sku_zscores",
     "demand_anomalies", "negative_balances", "audit_counts", "kpis_by_slice", "monthly_revenue_by_country",
     "anomalies_by_country", "rejected_lines_by_source", "customer_cancellation_rate",
-    "extract_overlap_differences",
+    "extract_overlap_differences", "iterative_anomaly_trimming",
 ]
 
 
