@@ -1,6 +1,7 @@
-"""DuckDB SQL that states what a query returns, kept beside the operators.
+"""DuckDB SQL that states what a query returns, kept beside the code.
 
-Each ``<name>.sql`` file in this folder is one statement over the tables
+Each ``<name>.sql`` file here, in the streaming package or in the plans
+package is one statement over the tables
 ``retail_lines``, ``retail_lines_legacy``, ``sales_ledger`` and
 ``cancel_ledger``. A line ``-- include: <other>`` stands for the text of
 ``<other>.sql``, so shared steps such as the canonical-line typing are
@@ -15,8 +16,17 @@ from importlib import resources
 _INCLUDE = "-- include:"
 
 
+# Folders holding statements: the operators' own, then the streaming jobs'
+# and the table-level jobs'.
+_PACKAGES = ("stockaudit.operators", "stockaudit.streaming", "stockaudit.plans")
+
+
 def _raw(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    for package in _PACKAGES:
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text(encoding="utf-8")
+    raise FileNotFoundError(f"no statement named {name}")
 
 
 def reference_sql(name: str) -> str:
@@ -32,5 +42,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
-    """Names of every statement in the folder."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Names of every statement."""
+    return sorted(p.name[:-4] for package in _PACKAGES
+                  for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

@@ -8,6 +8,8 @@ import pytest
 
 from stockaudit.operators.reference_sql import reference_sql
 from stockaudit.plans import audit, dashboard, ingest
+from stockaudit.streaming import aggregates
+from stockaudit.streaming import ingest as stream_ingest
 from tests.frames import assert_same_rows
 
 TABLES = ["retail_lines", "retail_lines_legacy", "sales_ledger", "cancel_ledger"]
@@ -25,12 +27,13 @@ CHECKED = [
     "monthly_revenue", "sliced_cancellation_rate", "sku_descriptions", "monthly_sku_zscores",
     "demand_anomalies", "negative_balances", "audit_counts", "kpis_by_slice", "monthly_revenue_by_country",
     "anomalies_by_country", "rejected_lines_by_source", "customer_cancellation_rate",
-    "extract_overlap_differences", "iterative_anomaly_trimming",
+    "extract_overlap_differences", "iterative_anomaly_trimming", "incremental_ledger_ingest",
+    "streaming_sku_turnover", "streaming_hourly_revenue", "streaming_cancellation_watch", "ledger_sql_query",
 ]
 
 
 def _job(name):
-    for module in (ingest, audit, dashboard):
+    for module in (ingest, audit, dashboard, aggregates, stream_ingest):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
