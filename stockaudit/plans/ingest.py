@@ -2,9 +2,10 @@
 
 :func:`run_ingest` reads the raw extracts once. Typing, normalization,
 rule evaluation and derivation are per-line expressions, so the whole stage
-is one shuffle-free pass; the rule counts and ledger sizes are collected as
-observed metrics of that same pass while the sales ledger, the cancellation
-ledger and the quarantine of rejected lines are written together.
+is one pass that writes the sales ledger, the cancellation ledger and the
+quarantine of rejected lines together, partitioned by ledger and year. The
+rule counts and ledger sizes are then counted from the written dataset,
+which reads only partition values and the rule column.
 """
 
 from __future__ import annotations
