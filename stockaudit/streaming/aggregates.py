@@ -8,7 +8,8 @@
 * Per-SKU turnover needs exact distinct invoices, which a single streaming
   aggregation cannot give. Each micro-batch is reduced to partial sums per
   (sku, invoice) and stored under its batch id; the current figures are an
-  aggregation over those partials.
+  aggregation over those partials, and ``compact_sku_turnover`` folds them
+  into a snapshot so that reads do not grow with the number of batches.
 * Daily KPIs use an event-time watermark: a day is emitted once, when the
   watermark passes its end, and lines arriving after that are dropped.
 """
