@@ -119,3 +119,37 @@ def seasonal_anomaly_model(sliced: DataFrame, threshold: float = ANOMALY_THRESHO
     return scored.select(
         "sku", "year", "month", "units", "expected", "residual", "zscore",
         F.coalesce(F.abs(F.col("zscore")) > threshold, F.lit(False)).alias("is_anomaly"))
+
+
+# Scale factor that makes the median absolute deviation comparable with a
+# standard deviation for normal data, and the usual cut-off for the
+# resulting robust score.
+MAD_SCALE = 0.6745
+ROBUST_THRESHOLD = 3.5
+
+
+def quantity_outliers(sales: DataFrame, threshold: float = ROBUST_THRESHOLD,
+                      accuracy: int = 10000) -> DataFrame:
+    """Sales lines whose quantity is many times the SKU's typical order size.
+
+    Order sizes are multiplicative (1, 6, 12, 24, ...), so lines are scored
+    on the logarithm of quantity. Per SKU, over lines with a positive
+    quantity: the median of log quantity and the median absolute deviation
+    from it (``log_mad``). A line's robust score is
+    0.6745 x (log quantity - median) / log_mad; lines scoring above
+    ``threshold`` are returned, with the SKU's median quantity. SKUs whose
+    deviation is 0 flag nothing. Medians come from ``percentile_approx``,
+    whose per-group summaries have a fixed size and merge across tasks, so
+    a SKU with a large share of all lines is never gathered into one task;
+    both per-SKU tables have one row per SKU.
+    """
+    lines = sales.filter(F.col("quantity") > 0).withColumn("log_q", F.log(F.col("quantity")))
+    medians = lines.groupBy("sku").agg(F.percentile_approx("log_q", 0.5, accuracy).alias("log_median"))
+    with_median = lines.join(medians, "sku")
+    mads = with_median.groupBy("sku").agg(
+        F.percentile_approx(F.abs(F.col("log_q") - F.col("log_median")), 0.5, accuracy).alias("log_mad"))
+    score = F.lit(MAD_SCALE) * (F.col("log_q") - F.col("log_median")) / F.nullif(F.col("log_mad"), F.lit(0.0))
+    return (with_median.join(mads, "sku").withColumn("robust_score", score)
+            .filter(F.col("robust_score") > threshold)
+            .select("sku", "description", "invoice_no", "invoice_ts", "country", "quantity",
+                    F.exp("log_median").alias("median_quantity"), "log_mad", "robust_score"))

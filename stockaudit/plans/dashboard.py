@@ -146,3 +146,8 @@ def seasonal_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales, _ = load_ledgers(spark, tables_dir)
     return forecast.sku_demand_forecast(sales)
+
+
+def quantity_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales, _ = load_ledgers(spark, tables_dir)
+    return anomalies.quantity_outliers(sales)
