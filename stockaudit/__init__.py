@@ -6,8 +6,10 @@ audit reports (turnover, ABC classes, seasonality, cancellation rates,
 net-balance reconciliation, trading peaks), the dashboard's sliceable
 figures and z-score demand anomalies.
 
-Every operator is a lazy ``DataFrame -> DataFrame`` function; only the jobs
-in :mod:`stockaudit.plans` and :mod:`stockaudit.streaming` write output.
+Operators are ``DataFrame -> DataFrame`` functions and lazy, except that a
+few checkpoint a small per-key aggregate their plan reads more than once;
+only the jobs in :mod:`stockaudit.plans` and :mod:`stockaudit.streaming`
+write output.
 """
 
 __version__ = "0.1.0"
