@@ -92,7 +92,8 @@ def approx_abc_classes(sales: DataFrame, a: float = ABC_A_MAX, b: float = ABC_B_
     stats = per_sku.agg(F.kll_sketch_agg_double("units", KLL_K).alias("sketch"),
                         F.count(F.lit(1)).alias("n"), F.count("units").alias("n_units")).first()
     n, n_units = int(stats["n"]), int(stats["n_units"])
-    if n <= 1:
+    if n <= 1 or n_units == 0:
+        # One SKU, or every SKU tied at null units: all share position 0.
         return per_sku.select("sku", "units", F.lit("A").alias("abc_class"))
     sketch = F.lit(bytes(stats["sketch"]))
     units = F.col("units")

@@ -75,3 +75,13 @@ def test_top_skus_with_small_counter_budget_and_a_hot_key(spark):
     assert "HOT" in got and "NEG" not in got
     assert abs(got["HOT"].units_estimate - 30000.0) <= total / 101
     assert got["HOT"].share_estimate == pytest.approx(got["HOT"].units_estimate / total)
+
+
+def test_abc_classes_when_every_unit_is_missing(spark):
+    from stockaudit.schema import LEDGER_SCHEMA
+    import datetime as dt
+    # Made-up ledger lines with no known quantity.
+    rows = [(f"{i}", f"S{i % 3}", "D", None, dt.datetime(2011, 1, 1), 1.0, 1, "United Kingdom", False, None,
+             2011, 1, "Saturday", 0) for i in range(6)]
+    got = approx.approx_abc_classes(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect()
+    assert sorted((r.sku, r.abc_class) for r in got) == [("S0", "A"), ("S1", "A"), ("S2", "A")]
