@@ -3,11 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockaudit.llm.curriculum import plan_mix
+from stockaudit.llm.line_quality import quality_report
 from stockaudit.llm.near_duplicates import near_duplicate_components
+from stockaudit.llm.pieces import read_model, round_trips
 from stockaudit.sources.tables import load_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles."""
     return near_duplicate_components(load_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, and whether they decode to the text."""
+    return round_trips(load_table(spark, tables_dir, "documents"), read_model())
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line and document quality of all documents."""
+    return quality_report(load_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a training mix takes from each document, in order of first use."""
+    mix = plan_mix(load_table(spark, tables_dir, "documents")).select("doc_id", "mix.*")
+    return (mix.withColumn("first_due", F.get("due", F.lit(0)))
+            .orderBy(F.col("first_due").asc_nulls_last(), "doc_id"))
