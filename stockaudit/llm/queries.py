@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockaudit.llm.curriculum import plan_mix
 from stockaudit.llm.line_quality import quality_report
 from stockaudit.llm.near_duplicates import near_duplicate_components
+from stockaudit.llm.personal_data import personal_data_report
 from stockaudit.llm.pieces import read_model, round_trips
 from stockaudit.sources.tables import load_table
 
@@ -32,3 +33,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mix = plan_mix(load_table(spark, tables_dir, "documents")).select("doc_id", "mix.*")
     return (mix.withColumn("first_due", F.get("due", F.lit(0)))
             .orderBy(F.col("first_due").asc_nulls_last(), "doc_id"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in all documents."""
+    return personal_data_report(load_table(spark, tables_dir, "documents"))
