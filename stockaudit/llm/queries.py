@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockaudit.llm.chats import training_chats
 from stockaudit.llm.curriculum import plan_mix
+from stockaudit.llm.licenses import known_licenses, scan_licenses
 from stockaudit.llm.line_quality import quality_report
 from stockaudit.llm.near_duplicates import near_duplicate_components
+from stockaudit.llm.neighbours import nearest_neighbours
 from stockaudit.llm.personal_data import personal_data_report
 from stockaudit.llm.pieces import read_model, round_trips
+from stockaudit.llm.url_rules import judge_urls
+from stockaudit.llm.warc_bundles import read_bundles, write_bundles
+from stockaudit.session import scratch_path
 from stockaudit.sources.tables import load_table
 
 
@@ -38,3 +44,35 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in all documents."""
     return personal_data_report(load_table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences and licence notices in all documents."""
+    return scan_licenses(load_table(spark, tables_dir, "documents"), known_licenses(spark))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts on the addresses of all pages. A page's address ends in the id of
+    the document made from it, whose label says whether the page was bad."""
+    pages, labels = load_table(spark, tables_dir, "pages"), load_table(spark, tables_dir, "labels")
+    made = F.expr(r"try_cast(regexp_extract(url, r'/([0-9]+)[^/0-9]*/?[^/]*$', 1) AS bigint)")
+    labelled = pages.select("url", made.alias("doc_id")).join(labels, "doc_id").select(
+        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return judge_urls(pages, labelled)
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All conversations that no longer one continues, rendered for training."""
+    return training_chats(load_table(spark, tables_dir, "conversations"))
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC bundles, and what the bundles give back."""
+    path = scratch_path(spark, "page-archive")
+    write_bundles(load_table(spark, tables_dir, "pages"), path)
+    return read_bundles(spark, path).drop("payload")
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_neighbours(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
