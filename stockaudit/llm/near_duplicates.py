@@ -63,7 +63,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
             .mapInArrow(run, "doc_id long, shingles binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -79,8 +79,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: i
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_sets(docs, wanted, shingle_words), "shingle-sets")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
 
@@ -129,29 +127,28 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     classes = usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     # Bands of equal sets are equal, so any row's will do for the class.
     one_each = (usable.join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-                .select("doc_id", F.explode("bands").alias("bucket")).distinct())
+                .dropDuplicates(["digest", "doc_id"]).select("doc_id", F.explode("bands").alias("bucket")))
     one_each = stored(one_each, "bands")
     shared = one_each.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = materialize(one_each.join(shared, "bucket"))
     weight = members.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     members = materialize(members.drop("size").join(weight, "doc_id"))
+    # The texts are shuffled once, and only the sets that may be compared are kept.
+    sets = stored(_sets(docs, members.select("doc_id").distinct(), shingle_words), "shingle-sets")
 
-    copies = usable.join(classes.filter("n > 1").drop("n"), "digest").select(
+    links = usable.join(classes.filter("n > 1").drop("n"), "digest").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a <> b")
-    links, labels, tried = None, None, None
+    labels, tried = None, None
     while True:
         pairs = _round_pairs(members, labels)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        found = materialize(_confirmed(pairs, docs, shingle_words, percent))
+        found = materialize(_confirmed(pairs, sets, percent))
         if found.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
+        links = links.union(found)
         labels = connected_components(links, "a", "b")
-    every = copies if links is None else copies.union(links)
-    component = connected_components(every, "a", "b").toDF("doc_id", "component_id")
+    component = (connected_components(links, "a", "b") if labels is None else labels).toDF("doc_id", "component_id")
     return (table.select("doc_id", "n_shingles").join(component, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
