@@ -21,13 +21,19 @@ _LONG_LIMIT = 9.2e18
 def number(c: Column) -> Column:
     """Decimal text to double; other text, NaN and infinities to null."""
     s = strip(c)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    d = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def whole_number(c: Column) -> Column:
-    """Text that denotes a whole number (``'12841.0'`` too) to bigint."""
-    d = number(c)
-    return F.when((d == F.floor(d)) & (F.abs(d) < _LONG_LIMIT), d.cast("bigint"))
+    """Text that denotes a whole number (``'12841.0'`` too) to bigint.
+
+    The value comes from a decimal, which keeps every digit of long numbers;
+    the double tells fractions too small for the decimal.
+    """
+    d, exact = number(c), strip(c).try_cast("decimal(38,10)")
+    whole = (d == F.floor(d)) & (exact == F.floor(exact))
+    return F.when(whole & (F.abs(d) < _LONG_LIMIT), exact.cast("bigint"))
 
 
 def _pad2(c: Column) -> Column:

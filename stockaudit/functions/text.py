@@ -14,9 +14,8 @@ WHITESPACE = "".join(chr(c) for c in (
     0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
-# Letters that have case (upper, lower, title). Python's str.title() starts a
-# new word after any character outside this class.
-_CASED = "\\p{Lu}\\p{Ll}\\p{Lt}"
+# Letters, with or without case; a word starts after any other character.
+_LETTER = "\\p{L}"
 # A private-use character marks word breaks inserted for initcap; the break
 # is a marker followed by a space, removed again afterwards.
 _BREAK = " "
@@ -35,14 +34,14 @@ def strip(c: Column) -> Column:
 
 
 def title_case(c: Column) -> Column:
-    """Upper-case the first letter of each run of cased letters and lower-case
+    """Upper-case the first letter of each run of letters and lower-case
     the rest of the run: ``CHILD'S T-LIGHT`` becomes ``Child'S T-Light``.
 
     ``initcap`` starts words only after a space, so a break is inserted
-    after every other character that precedes a cased letter, and removed
+    after every other character that precedes a letter, and removed
     once ``initcap`` has run.
     """
-    marked = F.regexp_replace(c, f"([^ {_CASED}])(?=[{_CASED}])", f"$1{_BREAK}")
+    marked = F.regexp_replace(c, f"([^ {_LETTER}])(?={_LETTER})", f"$1{_BREAK}")
     return F.replace(F.initcap(marked), F.lit(_BREAK), F.lit(""))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.functions import kernels
 from stockaudit.functions.numeric import ratio, sum_or_zero
-from stockaudit.session import materialize
+from stockaudit.session import materialize, stored
 
 ANOMALY_THRESHOLD = 3.0
 
@@ -101,16 +101,16 @@ def seasonal_anomaly_model(sliced: DataFrame, threshold: float = ANOMALY_THRESHO
     """Score SKU-months against a seasonal expectation instead of a flat mean.
 
     The expectation for a month is the SKU's mean monthly units times a
-    month-of-year index learned from the whole catalogue: the average, over
-    all SKU-months of that calendar month, of units divided by the SKU's
-    mean. Residuals are scored against the SKU's sample deviation of
+    month-of-year index learned from the whole catalogue: all units sold in
+    that calendar month over the sum of the SKUs' means for the same months.
+    Dividing sums keeps a SKU with a mean near 0 from bending the index. Residuals are scored against the SKU's sample deviation of
     residuals; |z| above ``threshold`` is flagged. The index table has at
     most twelve rows and is broadcast.
     """
     monthly = monthly_units(sliced)
     level = monthly.withColumn("level", F.avg("units").over(Window.partitionBy("sku")))
-    index = (level.filter(F.col("level") != 0)
-             .groupBy("month").agg(F.avg(F.col("units") / F.col("level")).alias("season_index")))
+    index = (level.filter(F.col("level") > 0)
+             .groupBy("month").agg((F.sum("units") / F.sum("level")).alias("season_index")))
     scored = (level.join(F.broadcast(index), "month", "left")
               .withColumn("expected", F.col("level") * F.coalesce(F.col("season_index"), F.lit(1.0)))
               .withColumn("residual", F.col("units") - F.col("expected")))
@@ -128,8 +128,7 @@ MAD_SCALE = 0.6745
 ROBUST_THRESHOLD = 3.5
 
 
-def quantity_outliers(sales: DataFrame, threshold: float = ROBUST_THRESHOLD,
-                      accuracy: int = 10000) -> DataFrame:
+def quantity_outliers(sales: DataFrame, threshold: float = ROBUST_THRESHOLD) -> DataFrame:
     """Sales lines whose quantity is many times the SKU's typical order size.
 
     Order sizes are multiplicative (1, 6, 12, 24, ...), so lines are scored
@@ -138,18 +137,22 @@ def quantity_outliers(sales: DataFrame, threshold: float = ROBUST_THRESHOLD,
     from it (``log_mad``). A line's robust score is
     0.6745 x (log quantity - median) / log_mad; lines scoring above
     ``threshold`` are returned, with the SKU's median quantity. SKUs whose
-    deviation is 0 flag nothing. Medians come from ``percentile_approx``,
-    whose per-group summaries have a fixed size and merge across tasks, so
-    a SKU with a large share of all lines is never gathered into one task;
-    both per-SKU tables have one row per SKU.
+    deviation is 0 flag nothing.
+
+    Lines are first counted per SKU and quantity, and both medians weigh these
+    counts, so a SKU with a large share of all lines costs no more than its
+    distinct quantities. Lines then meet only the few flagged quantities.
     """
-    lines = sales.filter(F.col("quantity") > 0).withColumn("log_q", F.log(F.col("quantity")))
-    medians = lines.groupBy("sku").agg(F.percentile_approx("log_q", 0.5, accuracy).alias("log_median"))
-    with_median = lines.join(medians, "sku")
-    mads = with_median.groupBy("sku").agg(
-        F.percentile_approx(F.abs(F.col("log_q") - F.col("log_median")), 0.5, accuracy).alias("log_mad"))
-    score = F.lit(MAD_SCALE) * (F.col("log_q") - F.col("log_median")) / F.nullif(F.col("log_mad"), F.lit(0.0))
-    return (with_median.join(mads, "sku").withColumn("robust_score", score)
-            .filter(F.col("robust_score") > threshold)
-            .select("sku", "description", "invoice_no", "invoice_ts", "country", "quantity",
-                    F.exp("log_median").alias("median_quantity"), "log_mad", "robust_score"))
+    counts = materialize(sales.filter(F.col("quantity") > 0).groupBy("sku", "quantity")
+                         .agg(F.count(F.lit(1)).alias("n")).withColumn("log_q", F.log("quantity")))
+    medians = counts.groupBy("sku").agg(F.percentile("log_q", 0.5, F.col("n")).alias("log_median"))
+    centred = counts.join(medians, "sku").withColumn("off", F.col("log_q") - F.col("log_median"))
+    mads = centred.groupBy("sku").agg(F.percentile(F.abs("off"), 0.5, F.col("n")).alias("log_mad"))
+    score = F.lit(MAD_SCALE) * F.col("off") / F.nullif(F.col("log_mad"), F.lit(0.0))
+    flagged = stored(centred.join(mads, "sku").withColumn("robust_score", score)
+                     .filter(F.col("robust_score") > threshold)
+                     .select("sku", "quantity", F.exp("log_median").alias("median_quantity"), "log_mad",
+                             "robust_score"), "outlier-quantities")
+    return sales.join(flagged, ["sku", "quantity"]).select(
+        "sku", "description", "invoice_no", "invoice_ts", "country", "quantity", "median_quantity", "log_mad",
+        "robust_score")

@@ -1,12 +1,12 @@
 """Monthly demand forecasts per SKU.
 
-The model is a seasonal level: a SKU's recent level (median units over
-its last ``history`` training months, months without sales counted as 0;
-the median resists the occasional huge order) times
-a month-of-year index learned from the whole catalogue (the average
-catalogue total of that calendar month over the average of all months).
-Level and index are plain aggregates, so fitting is one pass over the
-monthly series; the index has twelve rows and is broadcast.
+The model is a seasonal level. A SKU's level is the median of its deseasoned
+monthly units since its first sale, months without sales counted as 0; the
+median resists the occasional huge order. Its season for a calendar month is the
+number of order lines in that month over the SKU's monthly average, which a single
+huge order doesn't move either. It leans on the season of the whole catalogue as if
+``PRIOR_LINES`` further lines a month had followed that, so a SKU with few lines
+follows the catalogue and one with many its own pattern.
 
 Training ends with the last complete month of data: when the last sale
 falls before the last day of its month, that month is treated as partial
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from stockaudit.functions.numeric import ratio, sum_or_zero
 
 
+#: Monthly order lines that the catalogue's season counts for.
+PRIOR_LINES = 5.0
+
 FORECAST_SCHEMA = "sku string, year int, month int, forecast_units double"
 
 
@@ -33,8 +36,7 @@ def _calendar(idx: Column) -> tuple[Column, Column]:
     return F.floor(idx / F.lit(12)).cast("int"), (F.pmod(idx, F.lit(12)) + F.lit(1)).cast("int")
 
 
-def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
-                        train_until: int | None = None) -> DataFrame:
+def sku_demand_forecast(sales: DataFrame, horizon: int = 3, train_until: int | None = None) -> DataFrame:
     """Forecast units per SKU for the ``horizon`` months after the data.
 
     ``train_until`` (a :func:`month_index`) fits on months up to and
@@ -42,7 +44,7 @@ def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
     to measure accuracy on held-out months.
     """
     monthly = (sales.select("sku", month_index(F.col("year"), F.col("month")).alias("idx"), "quantity")
-               .groupBy("sku", "idx").agg(sum_or_zero(F.col("quantity")).alias("units")))
+               .groupBy("sku", "idx").agg(sum_or_zero(F.col("quantity")).alias("units"), F.count(F.lit(1)).alias("lines")))
     if train_until is None:
         # One small job finds where the data ends; the month bounds are then
         # constants of the plan.
@@ -58,12 +60,6 @@ def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
         first_target = F.lit(train_until + 1)
     training = monthly.filter(F.col("idx") <= train_end)
 
-    window_start = F.greatest(F.col("first_idx"), train_end - F.lit(history - 1))
-    recent = (training.groupBy("sku").agg(F.min("idx").alias("first_idx"))
-              .select("sku", F.explode(F.sequence(window_start, train_end)).alias("idx")))
-    level = (recent.join(training, ["sku", "idx"], "left")
-             .groupBy("sku").agg(F.median(F.coalesce(F.col("units"), F.lit(0.0))).alias("level")))
-
     totals = training.groupBy("idx").agg(F.sum("units").alias("total"))
     _, month = _calendar(F.col("idx"))
     by_month = totals.groupBy(month.alias("month")).agg(
@@ -73,10 +69,23 @@ def sku_demand_forecast(sales: DataFrame, horizon: int = 3, history: int = 12,
     overall = F.sum("month_total").over(whole) / F.sum("months").over(whole)
     season = by_month.select("month", F.coalesce(ratio(F.col("month_avg"), overall), F.lit(1.0)).alias("season"))
 
-    targets = level.select("sku", "level", F.explode(
+    span = (training.groupBy("sku").agg(F.min("idx").alias("first_idx"))
+            .select("sku", F.explode(F.sequence("first_idx", train_end)).alias("idx")))
+    series = (span.join(training, ["sku", "idx"], "left").withColumn("month", month)
+              .join(F.broadcast(season), "month")
+              .select("sku", "month", F.coalesce("units", F.lit(0.0)).alias("units"),
+                      F.coalesce("lines", F.lit(0)).alias("lines"), "season"))
+    level = series.groupBy("sku").agg(
+        F.median(F.coalesce(ratio(F.col("units"), F.col("season")), F.lit(0.0))).alias("level"),
+        F.avg("lines").alias("usual_lines"))
+    own = series.groupBy("sku", "month").agg(F.avg("lines").alias("month_lines"))
+
+    targets = level.select("sku", "level", "usual_lines", F.explode(
         F.sequence(first_target, first_target + F.lit(horizon - 1))).alias("idx"))
     year, month = _calendar(F.col("idx"))
-    return (targets.select("sku", "level", year.alias("year"), month.alias("month"))
-            .join(F.broadcast(season), "month", "left")
-            .select("sku", "year", "month",
-                    (F.col("level") * F.coalesce(F.col("season"), F.lit(1.0))).alias("forecast_units")))
+    common = F.coalesce("season", F.lit(1.0))
+    own_season = ((F.coalesce("month_lines", F.col("usual_lines") * common) + PRIOR_LINES * common)
+                  / (F.col("usual_lines") + PRIOR_LINES))
+    return (targets.select("sku", "level", "usual_lines", year.alias("year"), month.alias("month"))
+            .join(F.broadcast(season), "month", "left").join(own, ["sku", "month"], "left")
+            .select("sku", "year", "month", (F.col("level") * own_season).alias("forecast_units")))

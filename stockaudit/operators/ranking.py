@@ -85,7 +85,8 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
         *by, _BUCKET,
         F.coalesce(F.sum(_BUCKET_ROWS).over(_before(by, F.col(_BUCKET).desc())), F.lit(0)).alias(_OFFSET),
         F.sum(_BUCKET_ROWS).over(whole).alias(_TOTAL))
-    return (inner.join(F.broadcast(buckets) if not by else buckets, by + [_BUCKET])
+    joined = _join_null_safe(inner, buckets, by + [_BUCKET]) if by else inner.join(F.broadcast(buckets), _BUCKET)
+    return (joined
             .select(*by, F.col(_VALUE).alias(value),
                     (F.col(_OFFSET) + F.col(_INNER)).cast("bigint").alias("n_greater"),
                     F.col(_TOTAL).cast("bigint").alias("n_rows")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockaudit.functions.numeric import abc_class, round_half_away
+from stockaudit.functions.numeric import abc_class, percent, round_half_away
 from stockaudit.operators.ranking import with_percent_rank
 from stockaudit.schema import ABC_A_MAX, ABC_B_MAX
 from stockaudit.session import materialize
@@ -70,7 +70,7 @@ def sku_units(sales: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def abc_summary(sales: DataFrame, a: float = ABC_A_MAX, b: float = ABC_B_MAX) -> DataFrame:
     """Per units-ranked ABC class of SKUs: SKU count, units, revenue and the
-    class's share of revenue (1 decimal)."""
+    class's share of revenue (1 decimal), null when all revenue comes to 0."""
     classed = with_percent_rank(sku_units(sales), "units").withColumn(
         "abc_class", abc_class(F.col("position"), a, b))
     per_class = classed.groupBy("abc_class").agg(
@@ -81,7 +81,7 @@ def abc_summary(sales: DataFrame, a: float = ABC_A_MAX, b: float = ABC_B_MAX) ->
     return per_class.select(
         "abc_class", F.col("skus").cast("bigint"), "units",
         round_half_away(F.col("revenue"), 2).alias("revenue"),
-        round_half_away(F.col("revenue") * F.lit(100.0) / total, 1).alias("revenue_pct"))
+        round_half_away(percent(F.col("revenue"), total), 1).alias("revenue_pct"))
 
 
 def yearly_turnover_abc(sales: DataFrame, a: float = ABC_A_MAX, b: float = ABC_B_MAX) -> DataFrame:

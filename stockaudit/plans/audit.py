@@ -186,11 +186,22 @@ WHERE s.lines >= :min_lines
 
 def query_ledgers(sales: DataFrame, cancellations: DataFrame, sql: str, args: dict | None = None) -> DataFrame:
     """Expose the ledgers as tables ``sales`` and ``cancellations`` and run a
-    caller's SQL statement with named parameters (``:name``) over them."""
+    caller's SQL statement with named parameters (``:name``) over them.
+
+    The names only hold for this statement; views of the caller with the same
+    names are put back."""
     spark = sales.sparkSession
-    sales.createOrReplaceTempView("sales")
-    cancellations.createOrReplaceTempView("cancellations")
-    return spark.sql(sql, args=args or {})
+    frames = {"sales": sales, "cancellations": cancellations}
+    earlier = {name: spark.table(name) for name in frames if spark.catalog.tableExists(name)}
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    try:
+        return spark.sql(sql, args=args or {})
+    finally:
+        for name in frames:
+            spark.catalog.dropTempView(name)
+            if name in earlier and not spark.catalog.tableExists(name):
+                earlier[name].createOrReplaceTempView(name)
 
 
 def ledger_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,13 +38,14 @@ def compute_panels(sales: DataFrame, cancellations: DataFrame, years: Iterable[i
 def stack_panels(panels: dict[str, DataFrame]) -> DataFrame:
     """Panels as one long table: panel, row key, metric name and value.
 
-    Text columns form the row key; numeric columns become metrics.
+    Text columns, year and month form the row key, which is unique within a
+    panel; other columns become metrics.
     """
     parts = []
     for name, df in panels.items():
-        text_cols = [c for c, t in df.dtypes if t == "string"]
-        num_cols = [c for c, t in df.dtypes if t != "string"]
-        key = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols]) if text_cols else F.lit("")
+        keys = [c for c, t in df.dtypes if t == "string" or c in ("year", "month")]
+        num_cols = [c for c in df.columns if c not in keys]
+        key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in keys]) if keys else F.lit("")
         metrics = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"))
                             for c in num_cols])
         parts.append(df.select(F.lit(name).alias("panel"), key.alias("item"), F.explode(metrics).alias("m"))

@@ -20,7 +20,7 @@ from stockaudit.schema import RULES
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.extracts import require_columns, stacked_extracts as stack_raw
-from stockaudit.sources.tables import load_table, spread
+from stockaudit.sources.tables import load_table
 
 CURRENT_EXTRACT = "retail_lines"
 LEGACY_EXTRACT = "retail_lines_legacy"
@@ -39,12 +39,6 @@ def load_extracts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return load_table(spark, tables_dir, CURRENT_EXTRACT), load_table(spark, tables_dir, LEGACY_EXTRACT)
 
 
-def load_spread_extracts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw extracts, spread over every core for per-line parsing."""
-    current, legacy = load_extracts(spark, tables_dir)
-    return spread(current), spread(legacy)
-
-
 def classify(*raws: DataFrame) -> DataFrame:
     """Canonical lines with derived fields, the first failed rule and the
     ledger each line goes to: sales, cancellations or rejected."""
@@ -62,7 +56,8 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
     written. The report lists lines removed per rule, the total removed,
     the lines left and the size of each ledger, each with its share of the
     input. It is counted from the written dataset, which needs only the
-    partition values and the rule column.
+    partition values and the rule column, and written to ``<out_path>-report``,
+    replacing an earlier one.
     """
     for raw in raws:
         require_columns(raw)
@@ -88,36 +83,40 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
               .select("rule_order", "step", lines.cast("bigint").alias("lines"),
                       (lines * F.lit(100.0) / F.nullif(t["total"], F.lit(0))).alias("pct_of_input"))
               .orderBy("rule_order"))
-    return IngestResult(out_path, report)
+    report_path = f"{out_path.rstrip('/')}-report"
+    report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    return IngestResult(out_path, spark.read.parquet(report_path).orderBy("rule_order"))
 
 
 def ingest_clean_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run stage one on both raw extracts into a fresh folder under the
     shared folder and return both clean ledgers as read back."""
-    result = run_ingest(list(load_spread_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
+    result = run_ingest(list(load_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
     sales, cancellations = ledgers.read_ledgers(spark, result.path)
     return sales.unionByName(cancellations)
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run stage one and return the quarantine written beside the ledgers."""
-    result = run_ingest(list(load_spread_extracts(spark, tables_dir)), scratch_path(spark, "ledgers"))
-    return ledgers.read_quarantine(spark, result.path)
+    """Write the quarantine of both extracts, without the ledgers, and return it."""
+    lines = cleaning.with_rule(cleaning.canonical_lines(*load_extracts(spark, tables_dir)))
+    path = scratch_path(spark, "quarantine")
+    cleaning.rejected_lines(lines).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def canonical_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, normalized and flagged lines of both extracts."""
-    return cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir))
+    return cleaning.canonical_lines(*load_extracts(spark, tables_dir))
 
 
 def cleaning_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines removed per rule, total removed and lines left."""
-    return cleaning.cleaning_log(cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir)))
+    return cleaning.cleaning_log(cleaning.canonical_lines(*load_extracts(spark, tables_dir)))
 
 
 def ledger_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines going to the sales and the cancellation ledger."""
-    return cleaning.ledger_split_counts(cleaning.canonical_lines(*load_spread_extracts(spark, tables_dir)))
+    return cleaning.ledger_split_counts(cleaning.canonical_lines(*load_extracts(spark, tables_dir)))
 
 
 def cancellation_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,10 +171,10 @@ def extract_overlap_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_lines_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where rejected lines come from: per extract, month and rule."""
-    current, legacy = load_spread_extracts(spark, tables_dir)
+    current, legacy = load_extracts(spark, tables_dir)
     return cleaning.rejected_lines_by_source({CURRENT_EXTRACT: current, LEGACY_EXTRACT: legacy})
 
 
 def extract_overlap_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the copies of twice-delivered invoices differ between extracts."""
-    return cleaning.extract_overlap_differences(*load_spread_extracts(spark, tables_dir))
+    return cleaning.extract_overlap_differences(*load_extracts(spark, tables_dir))

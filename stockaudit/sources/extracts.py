@@ -22,6 +22,9 @@ def read_transactions(spark: SparkSession, paths: str | Iterable[str], fmt: str
 
     CSV is read with a header and no type inference, so every column is
     nullable text exactly as keyed; Parquet extracts are read as stored.
+    ``options`` override the reader's. Large CSV files are read in pieces by
+    many tasks; files whose values hold line breaks need ``multiLine``, which
+    makes each file one task.
     Raises ``FileNotFoundError`` when none of the paths exists.
     """
     candidates = [paths] if isinstance(paths, str) else list(paths)
@@ -30,11 +33,8 @@ def read_transactions(spark: SparkSession, paths: str | Iterable[str], fmt: str
     for path in candidates:
         p = jvm_path(path)
         if p.getFileSystem(hadoop_conf).exists(p):
-            reader = spark.read.options(**(options or {}))
-            if fmt == "csv":
-                return reader.options(header="true", inferSchema="false",
-                                      escape='"', multiLine="true").csv(path)
-            return reader.format(fmt).load(path)
+            defaults = {"header": "true", "inferSchema": "false", "escape": '"'} if fmt == "csv" else {}
+            return spark.read.format(fmt).options(**{**defaults, **(options or {})}).load(path)
     raise FileNotFoundError(f"no raw extract found at any of: {candidates}")
 
 

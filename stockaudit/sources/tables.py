@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -13,24 +12,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a file scan over every core when it yields fewer partitions
-    than the cluster can run at once.
-
-    Small extracts stored as one row group per file give one task per file,
-    which leaves cores idle during CPU-heavy per-line parsing. Lines are
-    hashed on their stored position (file and row index), which balances
-    them and sends each line to the same task if the scan is recomputed.
-    Large inputs already have many more splits than cores and are returned
-    unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as it is
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))

@@ -30,12 +30,34 @@ def _start(writer, available_now: bool, trigger_interval: str) -> StreamingQuery
     return writer.start()
 
 
-def _overwrite_result(path: str):
+def _write_result(path: str):
+    """Each batch writes the whole result into a folder of its own, so that
+    readers have the last complete one while the next is being written."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/result={batch_id}")
     return write
 
 
+def _complete(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers of the finished folders ``<prefix><number>`` under ``path``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS")))
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result of a stream that keeps a whole table current."""
+    done = _complete(spark, path, "result=")
+    if not done:
+        raise FileNotFoundError(f"no complete result under {path} yet")
+    return spark.read.parquet(f"{path.rstrip('/')}/result={done[-1]}")
+
+
 def hourly_revenue(lines: DataFrame) -> DataFrame:
     """Lines, units and revenue per one-hour event-time window."""
     return (lines.groupBy(F.window("invoice_ts", "1 hour").alias("w"))
@@ -47,7 +69,7 @@ def hourly_revenue(lines: DataFrame) -> DataFrame:
 def start_hourly_revenue(sales_stream: DataFrame, out_path: str, checkpoint: str,
                          available_now: bool = False, trigger_interval: str = "1 minute") -> StreamingQuery:
     writer = (hourly_revenue(sales_stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_overwrite_result(out_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_write_result(out_path)))
     return _start(writer, available_now, trigger_interval)
 
 
@@ -65,7 +87,7 @@ def cancellation_watch(sales_stream: DataFrame, cancel_stream: DataFrame) -> Dat
 def start_cancellation_watch(sales_stream: DataFrame, cancel_stream: DataFrame, out_path: str, checkpoint: str,
                              available_now: bool = False, trigger_interval: str = "1 minute") -> StreamingQuery:
     writer = (cancellation_watch(sales_stream, cancel_stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(_overwrite_result(out_path)))
+              .option("checkpointLocation", checkpoint).foreachBatch(_write_result(out_path)))
     return _start(writer, available_now, trigger_interval)
 
 
@@ -96,18 +118,7 @@ def _sum_partials(df: DataFrame) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, partials_path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{partials_path.rstrip('/')}-snapshots")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    out = []
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and name[5:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[5:]))
-    return sorted(out)
+    return _complete(spark, f"{partials_path.rstrip('/')}-snapshots", "upto=")
 
 
 def compact_sku_turnover(spark: SparkSession, partials_path: str) -> int | None:
@@ -133,14 +144,16 @@ def _current_partials(spark: SparkSession, partials_path: str):
     """All partial sums to date: the newest snapshot plus later batches,
     and the last batch id they cover."""
     snaps = _snapshots(spark, partials_path)
-    batches = spark.read.parquet(partials_path)
-    last = batches.agg(F.max("batch")).first()[0]
     if not snaps:
-        return batches.drop("batch"), last
+        batches = spark.read.parquet(partials_path)
+        return batches.drop("batch"), batches.agg(F.max("batch")).first()[0]
     upto = snaps[-1]
     snapshot = spark.read.parquet(f"{partials_path.rstrip('/')}-snapshots/upto={upto}")
-    later = batches.filter(F.col("batch") > upto).drop("batch")
-    return snapshot.unionByName(later), max(last, upto) if last is not None else upto
+    # The snapshot's schema stands in for batches that have all been removed.
+    batches = spark.read.schema(snapshot.schema.add("batch", "long")).parquet(partials_path)
+    later = batches.filter(F.col("batch") > upto)
+    last = later.agg(F.max("batch")).first()[0]
+    return snapshot.unionByName(later.drop("batch")), upto if last is None else last
 
 
 def read_sku_turnover(spark: SparkSession, partials_path: str) -> DataFrame:
@@ -200,7 +213,7 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "hourly-revenue")
     run_to_end(start_hourly_revenue(_sales(spark, tables_dir), out, f"{out}-checkpoint", available_now=True))
-    return spark.read.parquet(out)
+    return read_result(spark, out)
 
 
 def streaming_cancellation_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +221,7 @@ def streaming_cancellation_watch(spark: SparkSession, tables_dir: str) -> DataFr
     cancels = stream_ledger(spark, tables_dir, "cancel_ledger.parquet")
     run_to_end(start_cancellation_watch(_sales(spark, tables_dir), cancels, out, f"{out}-checkpoint",
                                         available_now=True))
-    return spark.read.parquet(out)
+    return read_result(spark, out)
 
 
 def streaming_sku_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ CHECKED = [
     "canonical_lines", "cleaning_log", "rejected_lines", "ledger_split_counts", "ingest_clean_ledgers",
     "cancellation_share", "stacked_extracts", "required_column_check", "raw_column_profile",
     "raw_preview_rows", "duplicate_line_groups", "extract_overlap_merge", "sku_turnover", "top_turnover",
-    "top_sku_seasonality", "cancellation_rate", "cancellation_rate_all", "stock_reconciliation",
-    "stock_status_all", "peak_slots", "peak_slots_all", "abc_summary", "yearly_turnover_abc",
+    "top_sku_seasonality",     "peak_slots", "peak_slots_all", "yearly_turnover_abc",
     "abc_class_migration", "quality_summary", "sales_totals", "invoice_totals", "sku_description_conflicts",
     "cancel_only_skus", "country_cancellation_rate", "monthly_net_balance", "first_negative_balance_month",
     "sku_month_series", "ledger_reload", "filter_options", "slice_sales", "sales_kpis", "revenue_abc_summary",

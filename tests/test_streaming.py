@@ -68,13 +68,13 @@ def test_hourly_revenue_and_cancellation_watch_equal_batch(spark, odd_ledgers, s
                 .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
                      F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"),
                      F.coalesce(F.sum("line_value"), F.lit(0.0)).alias("revenue")))
-    assert_same_rows(spark.read.parquet(out).toPandas(), expected.toPandas())
+    assert_same_rows(aggregates.read_result(spark, out).toPandas(), expected.toPandas())
 
     out = os.path.join(scratch, "watch")
     run_to_end(aggregates.start_cancellation_watch(
         stream_ledger(spark, landing, "sales-*.parquet", 1), stream_ledger(spark, landing, "cancel-*.parquet", 1),
         out, out + "-ckpt", available_now=True))
-    got = spark.read.parquet(out).toPandas()
+    got = aggregates.read_result(spark, out).toPandas()
     sold = sales.groupBy("sku").agg(F.sum("quantity").alias("s"))
     canc = cancellations.groupBy("sku").agg(F.sum(F.abs("quantity")).alias("c"))
     exp = (sold.join(canc, "sku", "full").select(
