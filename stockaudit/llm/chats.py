@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockaudit.llm.storage import stored
+from stockaudit.session import stored
 
 #: Opens and closes a turn. Inside texts both are broken up, so that no text
 #: can start a turn of its own.

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockaudit.llm.storage import stored
+from stockaudit.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in code point order, repeating.
@@ -72,11 +72,11 @@ def due_moment(share: Column, rates: Sequence[float]) -> Column:
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Sequence[Sequence[float]] = SCHEDULES,
-             max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` (``doc_id``, ``source``, ``text``) with the struct ``mix``: the
-    words of the document and of its source, the source's target, the words
-    ``taken`` from the document over all its repeats, and ``due``, the moment
-    of each repeat.
+             max_repeats: int = MAX_REPEATS, name: str = "mix") -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``text``) with the struct ``name``, in
+    place of a column that has this name already. It holds the words of the
+    document and of its source, the source's target, the words ``taken`` from
+    the document over all its repeats, and ``due``, the moment of each repeat.
 
     A source's documents are laid out in an order drawn from their ids and
     taken until the target is met, over and over if it exceeds the source;
@@ -110,10 +110,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Seq
     repeats = F.when(words > 0, rounds + F.when(part > 0, 1).otherwise(0)).otherwise(F.lit(0))
     moments = F.transform(F.sequence(F.lit(1), F.greatest(repeats, F.lit(1))), lambda k: _due(
         (begin + (k - 1) * p["source_size"]) / p["target"], p["class"], schedules))
-    return joined.select(*docs.columns, F.struct(
+    return joined.select(*(c for c in docs.columns if c != name), F.struct(
         words.alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"),
         (rounds * words + part).alias("taken"),
-        F.when(repeats > 0, moments).otherwise(F.array().cast("array<double>")).alias("due")).alias("mix"))
+        F.when(repeats > 0, moments).otherwise(F.array().cast("array<double>")).alias("due")).alias(name))
 
 
 def _due(share: Column, kind: Column, schedules: Sequence[Sequence[float]]) -> Column:
@@ -128,11 +128,11 @@ def mix_in_training_order(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     """The documents that the mix takes, with repeats, sorted by the moment at
     which they are due. A document taken in part keeps its first words, and
     ``n_chars``, if there is one, follows."""
-    own = "__mix_turn"
-    planned = plan_mix(docs, weights, schedules).filter("mix.taken > 0")
-    turns = planned.select(*docs.columns, "mix", F.posexplode("mix.due").alias(own, f"{own}_due"))
-    left = f"(mix.taken - {own} * mix.size)"
-    text = F.expr(f"CASE WHEN {left} >= mix.size THEN text ELSE regexp_extract(text, concat("
+    own, mix = "__mix_turn", "__mix_plan"
+    planned = plan_mix(docs, weights, schedules, name=mix).filter(f"{mix}.taken > 0")
+    turns = planned.select(*docs.columns, mix, F.posexplode(f"{mix}.due").alias(own, f"{own}_due"))
+    left = f"({mix}.taken - {own} * {mix}.size)"
+    text = F.expr(f"CASE WHEN {left} >= {mix}.size THEN text ELSE regexp_extract(text, concat("
                   rf"r'^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){{', {left}, '}}+'), 0) END")
     out = turns.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), f"{own}_due")
     if "n_chars" in docs.columns:

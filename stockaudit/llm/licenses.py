@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.llm.storage import stored
+from stockaudit.session import stored
 
 #: Names by which notices call a licence.
 NAMES = {
