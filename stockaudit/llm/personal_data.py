@@ -88,13 +88,16 @@ def find_matches(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id", "text").alias("row_key"), text.alias("text"))
     asked = {**PATTERNS, "other": _IDENTIFIER}
-    marks = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
-    columns = []
-    for kind, pattern in asked.items():
-        there = marks.get(kind, F.lit(True))
-        columns += [F.when(there, F.split("text", pattern, -1)).alias(f"{kind}_between"),
-                    F.when(there, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).alias(f"{kind}_matches")]
-    found = found.select("doc_id", "row_key", *columns)
+    # Most texts lack the characters that a kind needs, and most others have no match to locate.
+    found = found.withColumn("numbers", F.rlike("text", F.lit("[0-9]")))
+    marks = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+")),
+             "other": F.col("numbers") | F.contains("text", F.lit("@"))}
+    found = found.select("doc_id", "row_key", "text", *(
+        F.when(marks.get(kind, F.col("numbers")), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+        .alias(f"{kind}_matches") for kind, pattern in asked.items()))
+    found = found.select("doc_id", "row_key", *(f"{kind}_matches" for kind in asked), *(
+        F.when(F.size(f"{kind}_matches") > 0, F.split("text", pattern, -1)).alias(f"{kind}_between")
+        for kind, pattern in asked.items()))
     found = found.select("doc_id", "row_key", *(
         F.coalesce(_located(f"{kind}_between", f"{kind}_matches"), F.array()).alias(kind) for kind in asked))
     found = found.select("doc_id", "row_key", *(
