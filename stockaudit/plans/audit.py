@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.operators import anomalies, quality, reconciliation, slices, turnover
+from stockaudit.operators import anomalies, orders, quality, reconciliation, slices, turnover
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
@@ -206,3 +206,14 @@ def query_ledgers(sales: DataFrame, cancellations: DataFrame, sql: str, args: di
 
 def ledger_sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return query_ledgers(*load_ledgers(spark, tables_dir), LEDGER_SQL_EXAMPLE, {"min_lines": 10})
+
+
+def repeated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that a customer seems to have been charged for twice."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return orders.repeated_orders(sales)
+
+
+def cancellation_backing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled units that earlier purchases of the customer back, or don't."""
+    return orders.cancellation_backing(*load_ledgers(spark, tables_dir))

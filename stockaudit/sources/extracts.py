@@ -102,6 +102,18 @@ def stacked_extracts(*raws: DataFrame) -> DataFrame:
     return union_extracts(*[raw_text_columns(r) for r in raws])
 
 
+def load_csv_extracts(spark: SparkSession, sources: Iterable[str | Iterable[str]],
+                      options: Mapping[str, str] | None = None) -> DataFrame:
+    """The lines of several CSV extracts under canonical names, as keyed.
+
+    Each source is a path, or a list of paths of which the first that exists
+    counts. Empty fields are null, quoted or not. Raises when a source has no
+    file or lacks a required column.
+    """
+    lines = stacked_extracts(*(read_transactions(spark, paths, "csv", options) for paths in sources))
+    return lines.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in lines.columns))
+
+
 def attach_columns(left: DataFrame, right: DataFrame, key: str | list[str]) -> DataFrame:
     """Place two column groups that describe the same lines side by side.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockaudit.functions import parse
 from stockaudit.operators import cleaning
 from stockaudit.plans import audit
-from stockaudit.sources.extracts import read_transactions, stacked_extracts, union_extracts
+from stockaudit.sources.extracts import load_csv_extracts, read_transactions, stacked_extracts, union_extracts
 from stockaudit.sources.ledgers import load_ledgers
 from tests.frames import raw_frame
 
@@ -79,3 +79,13 @@ def test_bundle_can_add_anomalies(spark, odd_dir, scratch):
     sales, cancellations = load_ledgers(spark, odd_dir)
     index = audit.run_audit_reports(sales, cancellations, os.path.join(scratch, "r"), with_anomalies=True)
     assert "demand_anomalies" in [r.report for r in index.collect()]
+
+
+def test_csv_extracts_keep_the_text_as_keyed(spark, scratch):
+    path = os.path.join(scratch, "lines.csv")
+    # Made-up lines for the test: quotes, a line break, a backslash and empty fields.
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write('Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n')
+        f.write('007, 1A,"A ""BIG""\nJUG\\",12.0,nan,"",,Österreich\n')
+    lines = load_csv_extracts(spark, [[os.path.join(scratch, "none.csv"), path]], {"multiLine": "true"}).collect()
+    assert [tuple(r) for r in lines] == [("007", " 1A", 'A "BIG"\nJUG\\', "12.0", "nan", None, None, "Österreich")]
