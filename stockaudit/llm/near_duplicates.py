@@ -2,49 +2,58 @@
 
 Documents with equal shingle sets form a class, and one of each class goes
 on. Banded signatures put likely partners into shared buckets. In a bucket
-every document is compared with one central document only, so a bucket costs
-as many comparisons as it has documents. Links hold after an exact comparison
-of both full shingle sets. Linked documents are joined into components, and
-buckets that still span several components are compared around further
-centres until no new link appears.
+every document is first compared with one central document only, which joins
+most of a large group at the cost of one comparison per document. Links hold
+after an exact comparison of both full shingle sets. Linked documents are joined
+into components, and buckets that still span several components are compared
+around a second centre until no new link appears. Then every pair of a bucket
+that is still in different components is compared, unless its signatures
+differ in more slots than those of a link do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
+from math import comb
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockaudit.llm.components import connected_components
-from stockaudit.llm.shingles import band_keys, shingle_set, superminhash
+from stockaudit.llm.shingles import SKETCH_BITS, band_keys, shingle_set, sketches, superminhash
 from stockaudit.session import materialize, stored
 
 #: Texts whose signatures are computed together.
 _TOGETHER = 512
+#: How often the signatures of a link may differ too much for it to be seen.
+_MISSED = 5e-8
 
 
 def signature_table(docs: DataFrame, shingle_words: int, slots: int, band_rows: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the shingle set (null when
-    empty) and ``bands``, the bucket keys of the signature."""
+    empty), ``bands``, the bucket keys of the signature, and its ``sketch``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, _TOGETHER):
                 part = whole.slice(start, _TOGETHER)
                 sets = [shingle_set(t, shingle_words) for t in part.column(1).cast(pa.binary()).to_pylist()]
-                keys = band_keys(superminhash(sets, slots), band_rows)
+                signatures = superminhash(sets, slots)
+                keys = band_keys(signatures, band_rows)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(map(len, sets), pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                              pa.binary()),
                     pa.array([k if len(s) else None for k, s in zip(list(keys), sets)], pa.list_(pa.int64())),
-                ], names=["doc_id", "n_shingles", "digest", "bands"])
+                    pa.array(list(sketches(signatures)), pa.list_(pa.int64())),
+                ], names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>")
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -82,6 +91,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
 
 
+def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``members`` with the ``label`` of their component."""
+    if labels is None:
+        return members.withColumn("label", F.col("doc_id"))
+    return (members.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+            .withColumn("label", F.coalesce("label", "doc_id")))
+
+
+def _place() -> Column:
+    return F.struct("weight", (-F.col("doc_id")).alias("less"), "label")
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """``c``, the most central document of each bucket that spans several components."""
+    return (members.groupBy("bucket").agg(F.max(_place()).alias("c"), F.min("label").alias("low"),
+                                          F.max("label").alias("high")).filter("low < high").select("bucket", "c"))
+
+
 def _round_pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     """Pairs of each bucket's most central document with the members of other
     components; later rounds take the most central one outside the first's
@@ -91,23 +118,51 @@ def _round_pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     others. The one nearest to the common original of a group of edited
     copies stands out this way.
     """
-    if labels is None:
-        members = members.withColumn("label", F.col("doc_id"))
-    else:
-        members = (members.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-                   .withColumn("label", F.coalesce("label", "doc_id")))
-    place = F.struct("weight", (-F.col("doc_id")).alias("less"), "label")
-    first = members.groupBy("bucket").agg(F.max(place).alias("c"), F.min("label").alias("low"),
-                                          F.max("label").alias("high")).filter("low < high")
-    around = members.join(first.select("bucket", "c"), "bucket").filter("label <> c.label")
+    members = _labelled(members, labels)
+    around = members.join(_centres(members), "bucket").filter("label <> c.label")
     pairs = around.select("doc_id", (-F.col("c.less")).alias("centre"))
     if labels is not None:
-        second = around.groupBy("bucket").agg(F.max(place).alias("c"))
+        second = around.groupBy("bucket").agg(F.max(_place()).alias("c"))
         pairs = pairs.union(members.join(second, "bucket").filter("label <> c.label")
                             .select("doc_id", (-F.col("c.less")).alias("centre")))
     return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
+def _most_differences(slots: int, percent: int) -> int:
+    """Slots in which the signatures of two documents at ``percent`` may differ;
+    more do so only in a share ``_MISSED`` of cases."""
+    p, tail = 1 - percent / 100, 0.0
+    for count in range(slots, 0, -1):
+        tail += comb(slots, count) * p ** count * (1 - p) ** (slots - count)
+        if tail > _MISSED:
+            return count
+    return 0
+
+
+def _remaining_pairs(members: DataFrame, labels: DataFrame | None, table: DataFrame, slots: int,
+                     percent: int) -> DataFrame:
+    """All pairs of a bucket's members in different components whose sketches
+    are near enough for a link.
+
+    One of each pair is outside the component of the bucket's central document,
+    so a large group that is joined already isn't compared with itself.
+    """
+    members = _labelled(members, labels)
+    mixed = (members.join(_centres(members), "bucket")
+             .select("bucket", "doc_id", "label", F.col("c.label").alias("main")))
+    sketch = (table.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
+              .filter("digest is not null").groupBy("doc_id", "digest").agg(F.first("sketch").alias("sketch")))
+    mixed = materialize(mixed.join(sketch.drop("digest"), "doc_id"))
+    x, y = mixed.filter("label <> main").alias("x"), mixed.alias("y")
+    words = -(-slots // 64)
+    differ = reduce(add, (F.bit_count(reduce(Column.bitwiseOR, (
+        F.get("x.sketch", F.lit(k * words + w)).bitwiseXOR(F.get("y.sketch", F.lit(k * words + w)))
+        for k in range(SKETCH_BITS)))) for w in range(words)))
+    return (x.join(y, F.expr("x.bucket = y.bucket and x.label <> y.label and "
+                             "(y.label = y.main or x.doc_id < y.doc_id)") & (differ <= _most_differences(slots, percent)))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                               slots: int = 128, band_rows: int = 4) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
@@ -138,16 +193,20 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
     links = usable.join(classes.filter("n > 1").drop("n"), "digest").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a <> b")
     labels, tried = None, None
-    while True:
+    last = False
+    while not last:
         pairs = _round_pairs(members, labels)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         found = materialize(_confirmed(pairs, sets, percent))
-        if found.isEmpty():
-            break
         tried = pairs if tried is None else tried.union(pairs)
-        links = links.union(found)
-        labels = connected_components(links, "a", "b")
-    component = (connected_components(links, "a", "b") if labels is None else labels).toDF("doc_id", "component_id")
+        last = found.isEmpty()
+        if last:
+            pairs = _remaining_pairs(members, labels, usable, slots, percent)
+            found = materialize(_confirmed(materialize(pairs.join(tried, ["a", "b"], "left_anti")), sets, percent))
+        if labels is None or not found.isEmpty():
+            links = links.union(found)
+            labels = connected_components(links, "a", "b")
+    component = labels.toDF("doc_id", "component_id")
     return (table.select("doc_id", "n_shingles").join(component, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))

@@ -23,6 +23,9 @@ _OFFSETS = np.arange(1, MAX_SLOTS + 1, dtype=np.uint64) * _STEP
 #: Random permutations of the signature slots that elements choose from.
 PERMUTATIONS = 4096
 
+#: Bits of each slot that a sketch keeps.
+SKETCH_BITS = 4
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection on 64-bit numbers that spreads every input bit."""
@@ -97,3 +100,13 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     for k in range(rows):
         keys = mix(keys * _STEP + bands[:, :, k])
     return keys.view(np.int64)
+
+
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """The last four bits of every slot, as four runs of bits packed into 64-bit
+    numbers. Where two signatures differ, 15 in 16 sketches do."""
+    count, slots = signatures.shape
+    bits = np.zeros((count, SKETCH_BITS, -(-slots // 64) * 64), np.uint8)
+    for k in range(SKETCH_BITS):
+        bits[:, k, :slots] = (signatures >> k) & 1
+    return np.packbits(bits, axis=2).view(np.int64).reshape(count, SKETCH_BITS * -(-slots // 64))

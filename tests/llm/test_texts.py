@@ -93,6 +93,41 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert drop_near_duplicates(odd.limit(0)).count() == 0
 
 
+def components_by_all_pairs(texts):
+    sets = [set(shingle_set(t.encode(), 2).tolist()) for t in texts]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    return dict(enumerate(label))
+
+
+def test_separate_groups_in_shared_buckets_are_all_found(spark):
+    rng = random.Random(6)
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+
+    # Pairs just above the limit that share most of their text with all others, just below it.
+    passage, texts = words(200), []
+    for _ in range(60):
+        common = passage + words(4)
+        texts += [" ".join(common + words(24)) for _ in range(2)]
+    # Edited copies, near the limit to each other, of an original that isn't there.
+    original = words(200)
+    for _ in range(80):
+        copy = list(original)
+        for at in rng.sample(range(200), 11):
+            copy[at] = words(1)[0]
+        texts.append(" ".join(copy))
+    expected = components_by_all_pairs(texts)
+    assert len(set(expected.values())) >= 60
+    got = near_duplicate_components(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == expected
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2 ** 63, 300).astype(np.uint64)
