@@ -6,8 +6,10 @@ first that its true neighbours most likely fell into (Lv et al., 2007): the
 nearer the query lies to a border, the likelier the cell behind it. Candidates of
 all tables are merged and ranked by exact inner products.
 
-Largest inner products are nearest neighbours once each vector, shrunk by the
-largest norm, gets one more coordinate that makes its length one.
+Cells hold directions, so vectors of any length are spread alike. Very long
+vectors have large inner products even with queries that point elsewhere, so the
+longest ones are candidates for every query. They also give each query enough
+candidates, however few its cells hold.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from stockaudit.session import materialize, stored
 TABLES, PROJECTIONS, WIDTH, PROBES = 3, 4, 1.5, 40
 #: Cells of these that set the bar for the later ones.
 FIRST_PROBES = 3
+#: The longest vectors that every query is compared with, and the cell that holds them.
+LONGEST, _LONGEST_CELL = 1024, 0
 #: Vectors, and queries, that are compared in one block.
 BLOCK = 2048
 
@@ -56,16 +60,14 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _with_cells(vectors: DataFrame, largest: float, tables: int, probes: int, query: bool) -> DataFrame:
+def _with_cells(vectors: DataFrame, tables: int, probes: int) -> DataFrame:
     """``vec_id``, ``vector`` and ``cells``, ``tables`` runs of ``probes`` cells."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _rows(batch.column(1)) / largest
-            length = np.linalg.norm(x, axis=1, keepdims=True)
-            x = np.hstack([x / length, 0 * length] if query else [x, np.sqrt(np.maximum(1 - length ** 2, 0))])
-            cells = _cells(x, tables, probes).transpose(0, 2, 1).reshape(len(x), -1)
+            x = _rows(batch.column(1))
+            cells = _cells(x / np.linalg.norm(x, axis=1, keepdims=True), tables, probes).transpose(0, 2, 1).reshape(len(x), -1)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(cells))],
                                              names=["vec_id", "vector", "cells"])
 
@@ -150,16 +152,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, n: int = 20, tables
     valid = (vectors.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("vector"),
                             is_query.alias("asks")).filter(F.col("vec_id").isNotNull() & sound)
              .withColumn("norm", norm).filter("norm > 0"))
-    length, largest = valid.agg(F.mode(F.size("vector")), F.max("norm")).first()
+    length = valid.agg(F.mode(F.size("vector"))).first()[0]
     if length is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     valid = valid.filter(F.size("vector") == length)
-    placed = _with_cells(valid.select("vec_id", "vector"), largest, tables, 1, False)
-    index = stored(placed.select("vec_id", "vector", F.explode("cells").alias("cell")), "vector-cells")
+    placed = _with_cells(valid.select("vec_id", "vector"), tables, 1)
+    longest = materialize(valid.groupBy("vec_id").agg(F.max("norm").alias("norm"))
+                          .orderBy(F.col("norm").desc(), "vec_id").limit(max(LONGEST, n + 1)).select("vec_id"))
+    shared = valid.join(longest, "vec_id").select("vec_id", "vector", F.lit(_LONGEST_CELL).cast("long").alias("cell"))
+    index = stored(placed.select("vec_id", "vector", F.explode("cells").alias("cell")).union(shared), "vector-cells")
     sizes = index.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
-    asking = stored(_with_cells(valid.filter("asks").select("vec_id", "vector"), largest, tables, probes, True)
+    asking = stored(_with_cells(valid.filter("asks").select("vec_id", "vector"), tables, probes)
+                    .withColumn("cells", F.concat(F.array(F.lit(_LONGEST_CELL).cast("long")), "cells"))
                     .withColumn("bar", F.lit(float("-inf"))), "query-cells")
-    early = FIRST_PROBES * tables
+    early = 1 + FIRST_PROBES * tables
 
     def visits(rows: DataFrame, cells: Column) -> DataFrame:
         return rows.select("vec_id", "vector", "bar", F.explode(cells).alias("cell"))

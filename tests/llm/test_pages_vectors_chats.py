@@ -73,6 +73,23 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_gets_its_neighbours_whatever_the_lengths(spark):
+    rng = np.random.default_rng(8)
+    few = rng.standard_normal((15, 64))
+    uneven = rng.standard_normal((3000, 64)) * np.exp(rng.standard_normal((3000, 1)))
+    uneven[5] *= 50
+    for x, n in ((few, 14), (uneven, 20)):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_neighbours(vectors, F.col("vec_id") % 10 == 0).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        assert sorted(got) == list(range(0, len(x), 10)) and {len(found) for found in got.values()} == {n}
+        scores = x @ x.T
+        np.fill_diagonal(scores, -np.inf)
+        hits = sum(len(found & set(np.argsort(-scores[q])[:n].tolist())) for q, found in got.items())
+        assert hits >= 0.9 * n * len(got)
+
+
 def test_snapshots_collapse_into_the_longest_chat(spark):
     turns = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", None)]
     rows = [(c, t, *turns[t], "x") for c, n in ((1, 1), (2, 3), (3, 2), (4, 3)) for t in range(n)]
