@@ -8,6 +8,9 @@ notice then is that licence, whatever its layout.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,14 @@ NOTICES = ("{}", "license {}", "licensed under {}", "released under {}", "distri
            "this work is licensed under {}", "this project is licensed under {}", "this file is licensed under {}",
            "this software is released under {}", "this program is distributed under {}")
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 #: Whole licences short enough to stand here; callers add others.
 TEXTS = {
     "MIT": """MIT License
@@ -60,6 +71,49 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.""",
+    "BSD-2-Clause": """BSD 2-Clause License
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+""" + _BSD_DISCLAIMER,
+    "BSD-3-Clause": """BSD 3-Clause License
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+""" + _BSD_DISCLAIMER,
+}
+
+#: Digests of the canonical forms of longer licences, with and without what some
+#: of them put before or after their terms.
+DIGESTS = {
+    "Apache-2.0": ("c068996ddb0007e4659fd2a58bd82eb70fcb64bb217e968a0e14e5fa22cfe597",
+        "96eda4a18fc5021d3b6546ae11fb2a3d9b7b85bcecab5e9a54d405256832a691"),
+    "CC-BY-SA-4.0": ("54942f06e46f2c503b5820fef535b7f455816c641ee2df5ba24d5ac1bf408b35",
+        "22012ef829a1a150b9699fea295ef1c0b2ef55c0a408fca157c8218258b30327"),
+    "CC0-1.0": ("fcb6f46b778a9c24862a0dbb36261d716a062a6a4d6a91def87de52f9edf764b",),
+    "GPL-2.0": ("80be6dc84cb59ee967dd9a18715bd4aa8fd25bc9f0965903e68e684efc416711",
+        "baa321375e1d02b78f9db026c06052779346d13b8f2a8b06cc80bde61599fb38"),
+    "GPL-3.0": ("f3cb1bc4bfc0fe984d2f5472c49efc46ba7938edc8e1f1522691806547e6ed6d",
+        "6f6788a0b0d0e03effb45e811060b3d3e0d24f9801e04f18cb86171138ec4c66"),
+    "LGPL-3.0": ("d7d876a9c28b2d07ecb610ebf2325f2fe91a3f24e8c3d3a1d842af7abd66b21e",),
+    "MPL-2.0": ("7bda28da29c8f6ea3340bb43947315eca1fd1c8815ce33ca52ee26cb0273ee36",),
 }
 
 #: Spellings that count as the same word, written as patterns.
@@ -85,12 +139,23 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
 
 
-def known_licenses(spark: SparkSession, texts: dict[str, str] = TEXTS) -> DataFrame:
+def _layouts(text: str) -> set[str]:
+    """A licence with and without its title, a line that reserves all rights, and
+    numbers before its conditions."""
+    title, _, body = text.partition("\n\n")
+    return {re.sub(r"(?m)^\d\. ", mark, f"{head}\n{rights}\n{body}") if mark else f"{head}\n{rights}\n{body}"
+            for head in (title, "") for rights in ("All rights reserved.", "") for mark in ("", "* ")}
+
+
+def known_licenses(spark: SparkSession, texts: dict[str, str] = TEXTS,
+                   digests: dict[str, Sequence[str]] = DIGESTS) -> DataFrame:
     """``digest`` and ``license`` of the known texts and notices."""
     notices = [(name, notice.format(call)) for name, calls in NAMES.items() for call in calls for notice in NOTICES]
     notices.append(("all-rights-reserved", "all rights reserved"))
-    known = spark.createDataFrame([*texts.items(), *notices], "license string, text string")
-    return (known.select(_digest(canonical(F.col("text"))).alias("digest"), "license")
+    whole = [(name, form) for name, text in texts.items() for form in sorted({text} | _layouts(text))]
+    known = spark.createDataFrame([*whole, *notices], "license string, text string")
+    listed = spark.createDataFrame([(d, name) for name, ds in digests.items() for d in ds], "digest string, license string")
+    return (known.select(_digest(canonical(F.col("text"))).alias("digest"), "license").union(listed)
             .groupBy("digest").agg(F.min("license").alias("license")))
 
 

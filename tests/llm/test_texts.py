@@ -200,6 +200,15 @@ def test_license_texts_and_notices(spark, odd):
     assert scan_licenses(odd, known).count() == 9 and scan_licenses(odd.limit(0), known).count() == 0
 
 
+def test_whole_bsd_licenses_in_several_layouts(spark):
+    rights = "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n"
+    two, three = (TEXTS[name].partition("\n\n")[2] for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    rows = [(1, TEXTS["BSD-2-Clause"], "a"), (2, rights + three, "a"), (3, rights + re.sub(r"(?m)^\d\.", " *", two), "a"),
+            (4, "BSD 3-Clause License\n\n" + rights + three, "a"), (5, three + " More.", "a")]
+    got = {r.doc_id: r.text_license for r in scan_licenses(documents(spark, rows), known_licenses(spark)).collect()}
+    assert got == {1: "BSD-2-Clause", 2: "BSD-3-Clause", 3: "BSD-2-Clause", 4: "BSD-3-Clause", 5: None}
+
+
 def test_model_path_is_a_parameter():
     folder = os.environ["TOKENIZER_DIR"]
     assert read_model(folder) == read_model(os.path.join(folder, "piece_bpe_32k.model"))
