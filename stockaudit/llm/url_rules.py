@@ -23,9 +23,8 @@ LISTED = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1",
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BAD = "label:bad"
 
-#: Share and number of labelled URLs that a combination must be bad in, and
-#: share of its URLs that must be bad.
-MIN_SUPPORT = 0.001
+#: Number of labelled URLs that a combination must be bad in, however many there
+#: are, and share of its URLs that must be bad.
 MIN_URLS = 25
 MIN_CONFIDENCE = 0.6
 
@@ -62,13 +61,13 @@ def url_words(url: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w.rlike("[a-z]")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_urls: int = MIN_URLS,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """``words`` and ``confidence`` of the combinations that give bad URLs away,
     from ``labelled`` (``url``, ``bad``). Rows without a label don't count."""
     baskets = labelled.filter("bad IS NOT NULL").select(
         F.concat(url_words(F.col("url")), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array())).alias("items"))
-    support = min(1.0, max(min_support, min_urls / max(baskets.count(), 1)))
+    # FP-growth rounds support x URLs up, so half a URL less gives exactly min_urls.
+    support = min(1.0, (min_urls - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     return (model.associationRules.filter(F.col("consequent") == F.array(F.lit(_BAD)))
             .select(F.array_sort("antecedent").alias("words"), "confidence"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockaudit.llm.chats import training_chats
 from stockaudit.llm.neighbours import nearest_neighbours
-from stockaudit.llm.url_rules import judge_urls
+from stockaudit.llm.url_rules import judge_urls, mine_rules
 from stockaudit.llm.warc_bundles import read_bundles, write_bundles
 
 PAGES = "page_id long, url string, html string, digest int"
@@ -50,6 +50,13 @@ def test_listed_and_mined_url_rules(spark):
     assert judge_urls(pages.limit(0), labelled.limit(0)).count() == 0
 
 
+def test_a_bad_site_gives_a_rule_among_many_urls(spark):
+    site = F.when(F.col("id") < 25, "casino").when(F.col("id") < 49, "bets").otherwise("garden")
+    labelled = spark.range(40_000).select(F.concat(F.lit("//"), site, F.lit("/"), "id").alias("url"),
+                                          (F.col("id") < 49).alias("bad"))
+    assert [r.words for r in mine_rules(labelled).collect()] == [["casino"]]
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     x = rng.standard_normal((1500, 16)) * rng.random((1500, 1)) * 3
