@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockaudit.llm.chats import training_chats
 from stockaudit.llm.curriculum import plan_mix
 from stockaudit.llm.licenses import known_licenses, scan_licenses
 from stockaudit.llm.line_quality import quality_report
+from stockaudit.llm.manifest import build_manifest
 from stockaudit.llm.near_duplicates import near_duplicate_components
 from stockaudit.llm.neighbours import nearest_neighbours
 from stockaudit.llm.personal_data import personal_data_report
 from stockaudit.llm.pieces import read_model, round_trips
+from stockaudit.llm.quality_model import score_quality
 from stockaudit.llm.url_rules import judge_urls
 from stockaudit.llm.warc_bundles import read_bundles, write_bundles
+from stockaudit.llm.whitening import whiten
 from stockaudit.session import scratch_path
 from stockaudit.sources.tables import load_table
 
@@ -76,3 +79,27 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     return nearest_neighbours(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which every
+    seventh document or so, by its id's checksum, claims one character more."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, 1).otherwise(0)
+    checked = build_manifest(load_table(spark, tables_dir, "documents"), {"n_chars": F.col("n_chars") + altered})
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight whitened components of all vectors. Deviations beyond a long are null."""
+    return whiten(load_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents by a model that never sees the labels of a
+    fixed quarter, which ``held_out`` marks for measuring it."""
+    def held_out() -> Column:
+        return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+    labels = load_table(spark, tables_dir, "labels").filter(~held_out())
+    scored = score_quality(load_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
