@@ -52,6 +52,11 @@ def cancellation_rate(sales: DataFrame, cancellations: DataFrame, min_units: flo
             .orderBy(F.col("cancel_rate_pct").desc_nulls_last(), "sku").limit(n))
 
 
+def stock_status(net: Column) -> Column:
+    """The stock status that a net balance stands for."""
+    return F.when(net < 0, F.lit(STATUS_CRITICAL)).when(net == 0, F.lit(STATUS_ZERO)).otherwise(F.lit(STATUS_OK))
+
+
 def stock_status_all(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Per SKU over both ledgers: greatest description, net units, units
     sold and units cancelled (signed) and a stock status.
@@ -68,9 +73,7 @@ def stock_status_all(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     per_sku = pairs.groupBy("sku").agg(
         F.max("description").alias("description"), F.sum("net_units").alias("net_units"),
         F.sum("units_sold").alias("units_sold"), F.sum("units_cancelled").alias("units_cancelled"))
-    net = F.col("net_units")
-    status = F.when(net < 0, F.lit(STATUS_CRITICAL)).when(net == 0, F.lit(STATUS_ZERO)).otherwise(F.lit(STATUS_OK))
-    return per_sku.withColumn("status", status)
+    return per_sku.withColumn("status", stock_status(F.col("net_units")))
 
 
 def stock_reconciliation(sales: DataFrame, cancellations: DataFrame, only_negative: bool = True,

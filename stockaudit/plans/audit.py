@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.operators import anomalies, orders, quality, reconciliation, slices, turnover
-from stockaudit.session import scratch_path
+from stockaudit.operators import anomalies, kpi_store, orders, periods, priorities, quality, reconciliation, slices, turnover
+from stockaudit.plans.ingest import load_in_turn
+from stockaudit.session import scratch_path, stored
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
 from stockaudit.sources.reports import read_report_index, write_reports, write_table, write_turnover
+from stockaudit.sources.restatement import read_restated
 
 
 def audit_reports(sales: DataFrame, cancellations: DataFrame) -> dict[str, DataFrame]:
@@ -217,3 +219,63 @@ def repeated_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cancellation_backing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancelled units that earlier purchases of the customer back, or don't."""
     return orders.cancellation_backing(*load_ledgers(spark, tables_dir))
+
+
+def recoded_product_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances of SKUs beside those of the products that they are codes of."""
+    return priorities.recoded_product_balances(*load_ledgers(spark, tables_dir))
+
+
+def abc_xyz_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs by rank of units and by how steady their demand is."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return priorities.abc_xyz_classes(sales)
+
+
+def sku_audit_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All audit signals of each SKU, and which to count first."""
+    return priorities.sku_audit_priorities(*load_ledgers(spark, tables_dir))
+
+
+def audit_changes_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs whose status or ABC class changed when the newer extract was loaded."""
+    path = load_in_turn(spark, tables_dir)
+    before = stored(priorities.audit_state(*read_restated(spark, path, version=1)), "earlier-audit")
+    return priorities.audit_changes(before, priorities.audit_state(*read_restated(spark, path)))
+
+
+def trading_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken busy periods of any length."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return periods.trading_bursts(sales)
+
+
+def write_movement_history(sales: DataFrame, cancellations: DataFrame, path: str) -> None:
+    """Replace the stock cards at ``path``. Files hold ranges of SKUs and are sorted
+    within, so reading one product's card opens few files and skips most of their rows."""
+    history = periods.sku_movement_history(sales, cancellations)
+    (history.repartitionByRange("sku", "invoice_ts").sortWithinPartitions("sku", "movement")
+     .write.mode("overwrite").parquet(path))
+
+
+def sku_movement_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock cards of all SKUs, written and read back."""
+    path = scratch_path(spark, "movement-history")
+    write_movement_history(*load_ledgers(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs and the month from which their demand lies on another level."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return periods.demand_level_shifts(sales)
+
+
+def slice_kpi_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the summary behind the headline figures and answer every run of years
+    with every country, and with all, from it."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    path = scratch_path(spark, "kpi-store")
+    kpi_store.write_kpi_store(sales, path)
+    store = kpi_store.read_kpi_store(spark, path)
+    return kpi_store.slice_kpis(store, kpi_store.year_run_slices(store)).withColumnRenamed("chosen", "country")

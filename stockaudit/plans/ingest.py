@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockaudit.functions.numeric import ratio, sum_or_zero
 from stockaudit.operators import cleaning, profiling
 from stockaudit.schema import RULES
 from stockaudit.session import scratch_path
-from stockaudit.sources import ledgers
+from stockaudit.sources import ledgers, restatement
 from stockaudit.sources.extracts import require_columns, stacked_extracts as stack_raw
 from stockaudit.sources.tables import load_table
 
@@ -88,6 +89,61 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
     return IngestResult(out_path, spark.read.parquet(report_path).orderBy("rule_order"))
 
 
+def write_run_summary(spark: SparkSession, path: str) -> DataFrame:
+    """One row on the ingest whose output lies at ``path``: raw and cancelled lines,
+    lines removed by each rule, ledger sizes, and the quality and totals of the clean
+    lines. It is written to ``<path>-summary``, replacing an earlier one.
+
+    One aggregation over what was written gives all figures, so they can't disagree.
+    The average ticket is the revenue over the number of sales invoices, as an invoice
+    without a price counts as 0.
+    """
+    rule, target = F.col(cleaning.RULE_COLUMN), F.col(ledgers.LEDGER_PARTITION)
+    clean, sale = rule.isNull(), target == ledgers.SALES
+
+    def distinct(column: str, where: Column) -> Column:
+        return F.count_distinct(F.when(where, F.col(column)))
+
+    invoices = F.nullif(distinct("invoice_no", sale), F.lit(0))
+    revenue = sum_or_zero(F.when(sale, F.col("line_value")))
+    summary = spark.read.parquet(path).agg(
+        F.count(F.lit(1)).alias("raw_lines"), F.count_if("is_cancelled").alias("cancelled_lines"),
+        *(F.count_if(rule == name).alias(name) for name in RULES),
+        F.count_if(sale).alias("sales_lines"), F.count_if(target == ledgers.CANCELLATIONS).alias("cancellation_lines"),
+        F.to_date(F.min(F.when(clean, F.col("invoice_ts")))).alias("first_date"),
+        F.to_date(F.max(F.when(clean, F.col("invoice_ts")))).alias("last_date"),
+        distinct("sku", clean).alias("skus"), distinct("customer_id", clean).alias("customers"),
+        distinct("country", clean).alias("countries"), F.count_if(clean & F.col("customer_id").isNull()).alias("null_customers"),
+        revenue.alias("revenue"), ratio(revenue, invoices).alias("avg_ticket"))
+    place = f"{path.rstrip('/')}-summary"
+    summary.write.mode("overwrite").parquet(place)
+    return spark.read.parquet(place)
+
+
+def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run stage one on both raw extracts and return the summary it leaves behind."""
+    path = scratch_path(spark, "ledgers")
+    run_ingest(list(load_extracts(spark, tables_dir)), path)
+    return write_run_summary(spark, path)
+
+
+def load_in_turn(spark: SparkSession, tables_dir: str) -> str:
+    """Load the older raw extract into empty ledgers, then the newer one, and return
+    where they lie. Version 1 is the ledgers between the loads."""
+    path = scratch_path(spark, "restated-ledgers")
+    current, legacy = load_extracts(spark, tables_dir)
+    for raw in (legacy, current):
+        restatement.restate(classify(raw), path)
+    return path
+
+
+def ledger_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of both ledgers after both extracts were loaded in turn, with
+    invoices delivered in both taken from the newer one."""
+    sales, cancellations = restatement.read_restated(spark, load_in_turn(spark, tables_dir))
+    return sales.unionByName(cancellations)
+
+
 def ingest_clean_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run stage one on both raw extracts into a fresh folder under the
     shared folder and return both clean ledgers as read back."""

@@ -39,6 +39,9 @@ SYSTEM_CODES: tuple[str, ...] = ("POST", "D", "C2", "M", "BANK CHARGES", "PADS",
 # Descriptions that mean "no description" once text has been normalized.
 BLANK_DESCRIPTIONS: tuple[str, ...] = ("", "Nan", "nan", "None")
 
+# The product code of lines that came without one.
+MISSING_SKU = "NAN"
+
 # Cleaning rules in the order they are applied; a line is charged to the
 # first rule it fails.
 RULES: tuple[str, ...] = (

@@ -46,8 +46,13 @@ def write_ledgers(sales: DataFrame, cancellations: DataFrame, path: str, rejecte
 
 
 def write_partitioned(lines: DataFrame, path: str) -> None:
-    """Write lines that carry a ``ledger`` column, replacing ``path``."""
-    lines.write.mode("overwrite").partitionBy(LEDGER_PARTITION, "year").parquet(path)
+    """Write lines that carry a ``ledger`` column, replacing ``path``.
+
+    Lines are first gathered by ledger and year, large years in several parts, so
+    the number of files follows the size of the ledgers and not the number of tasks.
+    """
+    gathered = lines.hint("rebalance", F.col(LEDGER_PARTITION), F.col("year"))
+    gathered.write.mode("overwrite").partitionBy(LEDGER_PARTITION, "year").parquet(path)
 
 
 def read_ledger(spark: SparkSession, path: str, ledger: str, years: Iterable[int] | None = None) -> DataFrame:
