@@ -3,92 +3,68 @@
 Documents with equal shingle sets form a class, and one of each class goes
 on. Banded signatures put likely partners into shared buckets. In a bucket
 every document is first compared with one central document only, which joins
-most of a large group at the cost of one comparison per document. Links hold
-after an exact comparison of both full shingle sets. Linked documents are joined
-into components, and buckets that still span several components are compared
-around a second centre until no new link appears. Then every pair of a bucket
-that is still in different components is compared, unless its signatures
-differ in more slots than those of a link do.
+most of a large group at the cost of one comparison per document. Linked documents
+are joined into components, and buckets that still span several components are
+compared around a second centre until no new link appears. Then the documents
+outside a bucket's main component are compared with all others of the bucket, in
+blocks of bounded size, by matrix products. All comparisons are exact ones of full
+shingle sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
-from math import comb
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockaudit.llm.components import connected_components
-from stockaudit.llm.shingles import SKETCH_BITS, band_keys, shingle_set, sketches, superminhash
+from stockaudit.llm.shingles import band_keys, portions, shingle_set, superminhash
+from stockaudit.operators.components import connected_components
 from stockaudit.session import materialize, stored
 
-#: Texts whose signatures are computed together.
-_TOGETHER = 512
-#: How often the signatures of a link may differ too much for it to be seen.
-_MISSED = 5e-8
+#: Documents, and shingles of them, that a block of a bucket holds on average, and columns multiplied at a time.
+_BLOCK_DOCS, _BLOCK_SHINGLES, _COLUMNS = 1024, 500_000, 4096
 
 
 def signature_table(docs: DataFrame, shingle_words: int, slots: int, band_rows: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` of the shingle set (null when
-    empty), ``bands``, the bucket keys of the signature, and its ``sketch``."""
+    empty) and ``bands``, the bucket keys of the signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, _TOGETHER):
-                part = whole.slice(start, _TOGETHER)
-                sets = [shingle_set(t, shingle_words) for t in part.column(1).cast(pa.binary()).to_pylist()]
-                signatures = superminhash(sets, slots)
-                keys = band_keys(signatures, band_rows)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(map(len, sets), pa.int64()),
-                    pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                             pa.binary()),
-                    pa.array([k if len(s) else None for k, s in zip(list(keys), sets)], pa.list_(pa.int64())),
-                    pa.array(list(sketches(signatures)), pa.list_(pa.int64())),
-                ], names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+        for part in portions(batches, 1):
+            sets = [shingle_set(t, shingle_words) for t in part.column(1).cast(pa.binary()).to_pylist()]
+            keys = band_keys(superminhash(sets, slots), band_rows)
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), pa.array(map(len, sets), pa.int64()),
+                pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([k if len(s) else None for k, s in zip(list(keys), sets)], pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "digest", "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+        run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``shingles``, the full set as bytes, of the wanted documents."""
+    """``doc_id`` and ``shingles``, the full set, of the wanted documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, _TOGETHER):
-                part = whole.slice(start, _TOGETHER)
-                sets = [shingle_set(t, shingle_words).tobytes()
-                        for t in part.column(1).cast(pa.binary()).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())],
-                                                 names=["doc_id", "shingles"])
+        for part in portions(batches, 1):
+            sets = [shingle_set(t, shingle_words).view(np.int64) for t in part.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
+                                             names=["doc_id", "shingles"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-            .mapInArrow(run, "doc_id long, shingles binary"))
+            .mapInArrow(run, "doc_id long, shingles array<long>"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            keep = []
-            for x, y in zip(part.column(2), part.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                short, long = sorted((len(x), len(y)))
-                common = 0
-                if 100 * short >= percent * long:
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+    short, long = F.least(F.size("set_a"), F.size("set_b")), F.greatest(F.size("set_a"), F.size("set_b"))
+    common = F.when(100 * short >= percent * long, F.size(F.array_intersect("set_a", "set_b"))).otherwise(0)
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long"))
+            .select("a", "b", (short + long).alias("both"), common.alias("common"))
+            .filter(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
 def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -128,39 +104,52 @@ def _round_pairs(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
-def _most_differences(slots: int, percent: int) -> int:
-    """Slots in which the signatures of two documents at ``percent`` may differ;
-    more do so only in a share ``_MISSED`` of cases."""
-    p, tail = 1 - percent / 100, 0.0
-    for count in range(slots, 0, -1):
-        tail += comb(slots, count) * p ** count * (1 - p) ** (slots - count)
-        if tail > _MISSED:
-            return count
-    return 0
-
-
-def _remaining_pairs(members: DataFrame, labels: DataFrame | None, table: DataFrame, slots: int,
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """One link for every two components of a block that have any. Documents outside
+    the main component are compared with all."""
+    sets = block.column("shingles").combine_chunks()
+    label, doc_id = block.column("label").to_numpy(), block.column("doc_id").to_numpy()
+    sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, count = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = count > 1
+    column, owner = np.cumsum(shared)[column][shared[column]] - 1, owner[shared[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    outside = np.flatnonzero(block.column("outside").to_numpy(zero_copy_only=False))
+    common = np.zeros((len(outside), len(sizes)), np.float32)
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        low, high = np.searchsorted(column, [start, start + _COLUMNS])
+        holds = np.zeros((len(sizes), _COLUMNS), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds[outside] @ holds.T
+    linked = 100.0 * common >= percent * (sizes[outside][:, None] + sizes - common.astype(np.float64))
+    i, j = np.nonzero(linked & (label[outside][:, None] != label))
+    _, one = np.unique(np.stack([label[outside[i]], label[j]]), axis=1, return_index=True)
+    return pa.table({"a": doc_id[outside[i[one]]], "b": doc_id[j[one]]})
+
+
+def _remaining_links(members: DataFrame, labels: DataFrame | None, table: DataFrame, sets: DataFrame,
                      percent: int) -> DataFrame:
-    """All pairs of a bucket's members in different components whose sketches
-    are near enough for a link.
+    """Links (``a``, ``b``) that still join components within buckets.
 
-    One of each pair is outside the component of the bucket's central document,
-    so a large group that is joined already isn't compared with itself.
+    Buckets with the same members are looked at once. A large bucket is cut into
+    blocks, and each two blocks meet in a task of their own.
     """
     members = _labelled(members, labels)
-    mixed = (members.join(_centres(members), "bucket")
-             .select("bucket", "doc_id", "label", F.col("c.label").alias("main")))
-    sketch = (table.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi")
-              .filter("digest is not null").groupBy("doc_id", "digest").agg(F.first("sketch").alias("sketch")))
-    mixed = materialize(mixed.join(sketch.drop("digest"), "doc_id"))
-    x, y = mixed.filter("label <> main").alias("x"), mixed.alias("y")
-    words = -(-slots // 64)
-    differ = reduce(add, (F.bit_count(reduce(Column.bitwiseOR, (
-        F.get("x.sketch", F.lit(k * words + w)).bitwiseXOR(F.get("y.sketch", F.lit(k * words + w)))
-        for k in range(SKETCH_BITS)))) for w in range(words)))
-    return (x.join(y, F.expr("x.bucket = y.bucket and x.label <> y.label and "
-                             "(y.label = y.main or x.doc_id < y.doc_id)") & (differ <= _most_differences(slots, percent)))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct())
+    size = table.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+    mixed = materialize(members.join(_centres(members), "bucket").join(size, "doc_id")
+                        .select("bucket", "doc_id", "label", (F.col("label") != F.col("c.label")).alias("outside"), "size"))
+    alike = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in (1, 2)]
+    buckets = mixed.groupBy("bucket").agg(*(x.alias(f"alike_{i}") for i, x in enumerate(alike)), F.ceil(F.greatest(
+        F.count(F.lit(1)) / _BLOCK_DOCS, F.sum("size") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    buckets = buckets.groupBy("alike_0", "alike_1", "blocks").agg(F.min("bucket").alias("bucket")).select("bucket", "blocks")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
+        F.least("own", k).alias("x"), F.greatest("own", k).alias("y")))
+    placed = (mixed.join(buckets, "bucket").withColumn("own", own)
+              .select("bucket", "doc_id", "label", "outside", F.explode(meets).alias("block")).join(sets, "doc_id"))
+    return placed.groupBy("bucket", "block").applyInArrow(lambda block: _block_links(block, percent), "a long, b long")
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -201,8 +190,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
         tried = pairs if tried is None else tried.union(pairs)
         last = found.isEmpty()
         if last:
-            pairs = _remaining_pairs(members, labels, usable, slots, percent)
-            found = materialize(_confirmed(materialize(pairs.join(tried, ["a", "b"], "left_anti")), sets, percent))
+            found = materialize(_remaining_links(members, labels, usable, sets, percent))
         if labels is None or not found.isEmpty():
             links = links.union(found)
             labels = connected_components(links, "a", "b")
@@ -214,10 +202,16 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, percent:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the
-    smallest ``doc_id``, in one row. Rows without ``doc_id`` all stay."""
-    verdict = near_duplicate_components(docs.select("doc_id", "text"), shingle_words, percent)
-    dropped = verdict.filter("not kept").select("doc_id").distinct()
-    repeat = "__repeat"
-    rows = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(dropped, "doc_id", "left_anti").select(*docs.columns, F.row_number().over(rows).alias(repeat))
-            .filter(F.col("doc_id").isNull() | (F.col(repeat) == 1)).drop(repeat))
+    smallest ``doc_id``. Rows that share that id stay if their texts differ; of those
+    that share the text as well one stays. Rows without ``doc_id`` all stay."""
+    verdict = stored(near_duplicate_components(docs.select("doc_id", "text"), shingle_words, percent), "near-duplicates")
+    left = docs.join(verdict.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(verdict.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                           .filter("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    place = "__place"
+    rows = Window.partitionBy("doc_id", F.xxhash64("text"), "text").orderBy(F.lit(1))
+    once = (left.join(repeated, "doc_id", "left_semi").select(*docs.columns, F.row_number().over(rows).alias(place))
+            .filter(F.col(place) == 1).drop(place))
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -8,8 +8,11 @@ which is exactly what ``bytes.lower().split()`` yields on UTF-8.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -23,8 +26,23 @@ _OFFSETS = np.arange(1, MAX_SLOTS + 1, dtype=np.uint64) * _STEP
 #: Random permutations of the signature slots that elements choose from.
 PERMUTATIONS = 4096
 
-#: Bits of each slot that a sketch keeps.
-SKETCH_BITS = 4
+#: Bytes of text, and texts, that are worked on at a time.
+_BYTES, _TEXTS = 2 << 20, 512
+
+
+def portions(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in portions whose texts in ``column`` have a bounded
+    size together. A text beyond that size is a portion of its own."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        start = taken = 0
+        for i, size in enumerate(sizes):
+            if i > start and (taken + size > _BYTES or i - start == _TEXTS):
+                yield batch.slice(start, i - start)
+                start, taken = i, 0
+            taken += size
+        if start < len(sizes):
+            yield batch.slice(start)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,13 +118,3 @@ def band_keys(signatures: np.ndarray, rows: int) -> np.ndarray:
     for k in range(rows):
         keys = mix(keys * _STEP + bands[:, :, k])
     return keys.view(np.int64)
-
-
-def sketches(signatures: np.ndarray) -> np.ndarray:
-    """The last four bits of every slot, as four runs of bits packed into 64-bit
-    numbers. Where two signatures differ, 15 in 16 sketches do."""
-    count, slots = signatures.shape
-    bits = np.zeros((count, SKETCH_BITS, -(-slots // 64) * 64), np.uint8)
-    for k in range(SKETCH_BITS):
-        bits[:, k, :slots] = (signatures >> k) & 1
-    return np.packbits(bits, axis=2).view(np.int64).reshape(count, SKETCH_BITS * -(-slots // 64))
