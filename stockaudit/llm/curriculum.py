@@ -95,7 +95,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, schedules: Seq
                     .agg(F.sum(own["words"]).alias("words")), "source-slices")
     earlier = Window.partitionBy("key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     plan = (slices.withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0))).drop("words").alias("s")
-            .join(F.broadcast(source_targets(slices, weights, max_repeats)).alias("t"),
+            .join(source_targets(slices, weights, max_repeats).alias("t"),
                   F.expr("s.key <=> t.key")).select("s.key", "slice", "offset", "source_size", "class", "target"))
     within = (Window.partitionBy(own["key"], own["slice"]).orderBy(own["order"], "doc_id", own["words"])
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -126,15 +126,10 @@ def _due(share: Column, kind: Column, schedules: Sequence[Sequence[float]]) -> C
 def mix_in_training_order(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                           schedules: Sequence[Sequence[float]] = SCHEDULES) -> DataFrame:
     """The documents that the mix takes, with repeats, sorted by the moment at
-    which they are due. A document taken in part keeps its first words, and
-    ``n_chars``, if there is one, follows."""
+    which they are due. A document that the plan takes in part comes whole if that
+    is nearer to the target, otherwise not at all."""
     own, mix = "__mix_turn", "__mix_plan"
     planned = plan_mix(docs, weights, schedules, name=mix).filter(f"{mix}.taken > 0")
     turns = planned.select(*docs.columns, mix, F.posexplode(f"{mix}.due").alias(own, f"{own}_due"))
-    left = f"({mix}.taken - {own} * {mix}.size)"
-    text = F.expr(f"CASE WHEN {left} >= {mix}.size THEN text ELSE regexp_extract(text, concat("
-                  rf"r'^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){{', {left}, '}}+'), 0) END")
-    out = turns.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns), f"{own}_due")
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast("long"))
-    return out.orderBy(f"{own}_due", "doc_id").select(*docs.columns)
+    whole = turns.filter(f"2 * ({mix}.taken - {own} * {mix}.size) >= {mix}.size")
+    return whole.orderBy(f"{own}_due", "doc_id").select(*docs.columns)

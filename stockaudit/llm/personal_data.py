@@ -32,6 +32,8 @@ KINDS = tuple(PATTERNS)
 #: What may be an identifier: a run without white space that holds a digit or @.
 _IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^0-9@\x20\x09-\x0D]*+[0-9@][^\x20\x09-\x0D]*+"
 _MIN_LENGTH = 6
+#: Matches that are located in one run.
+_RUN = 256
 #: Characters around a match in which its neighbouring words are looked for.
 _CONTEXT = 48
 
@@ -47,18 +49,26 @@ def _located(pieces: str, matches: str) -> Column:
     """Matches with code point positions and neighbouring words, from the
     ``pieces`` of text between them."""
     word = r"[^\x20\x09-\x0D]+"
+    struct = "struct<start: int, end: int, value: string, left: string, right: string>"
+    # A lambda's own variables hold values, while columns named in its body may be worked out anew in every turn.
+    # Matches are appended to short runs, as every append copies its array.
     return F.expr(rf"""
-        aggregate(
-          transform({matches}, (m, i) -> named_struct('b', get({pieces}, i), 'm', m, 'n', get({pieces}, i + 1))),
-          named_struct('at', 0, 'found', cast(array() AS
-            array<struct<start: int, end: int, value: string, left: string, right: string>>)),
-          (a, p) -> named_struct(
-            'at', a.at + length(p.b) + length(p.m),
-            'found', array_append(a.found, named_struct(
-              'start', a.at + length(p.b), 'end', a.at + length(p.b) + length(p.m), 'value', p.m,
-              'left', lower(regexp_extract(right(p.b, {_CONTEXT}), r'({word})[\x20\x09-\x0D]*$', 1)),
-              'right', lower(regexp_extract(left(p.n, {_CONTEXT}), r'^[^\x20\x09-\x0D]*[\x20\x09-\x0D]*({word})', 1))))),
-          a -> a.found)""")
+        transform(array(zip_with(zip_with(slice({pieces}, 1, size({matches})), {matches}, (b, m) -> named_struct('b', b, 'm', m)),
+                                 slice({pieces}, 2, size({matches})), (p, n) -> named_struct('b', p.b, 'm', p.m, 'n', n))),
+          t -> aggregate(
+            sequence(0, (size(t) - 1) div {_RUN}),
+            named_struct('at', 0, 'runs', cast(array() AS array<array<{struct}>>)),
+            (a, k) -> transform(array(aggregate(
+              slice(t, k * {_RUN} + 1, {_RUN}),
+              named_struct('at', a.at, 'found', cast(array() AS array<{struct}>)),
+              (r, p) -> named_struct(
+                'at', r.at + length(p.b) + length(p.m),
+                'found', array_append(r.found, named_struct(
+                  'start', r.at + length(p.b), 'end', r.at + length(p.b) + length(p.m), 'value', p.m,
+                  'left', lower(regexp_extract(right(p.b, {_CONTEXT}), r'({word})[\x20\x09-\x0D]*$', 1)),
+                  'right', lower(regexp_extract(left(p.n, {_CONTEXT}), r'^[^\x20\x09-\x0D]*[\x20\x09-\x0D]*({word})', 1)))))
+              )), r -> named_struct('at', r.at, 'runs', array_append(a.runs, r.found)))[0],
+            a -> flatten(a.runs)))[0]""")
 
 
 def _digits(value: Column) -> Column:
@@ -102,9 +112,14 @@ def find_matches(docs: DataFrame) -> DataFrame:
         F.coalesce(_located(f"{kind}_between", f"{kind}_matches"), F.array()).alias(kind) for kind in asked))
     found = found.select("doc_id", "row_key", *(
         F.filter(kind, lambda m: _valid(kind, m["value"])).alias(kind) for kind in KINDS), "other")
-    base = F.concat(*KINDS)
-    return found.withColumn("other", F.filter("other", lambda o: (F.length(o["value"]) >= _MIN_LENGTH) & ~F.exists(
-        base, lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
+    # Runs of identifiers are set against the matches near them only.
+    apart = F.expr(f"""
+        transform(array(named_struct('other', filter(other, o -> length(o.value) >= {_MIN_LENGTH}), 'base', concat({', '.join(KINDS)}))),
+          t -> if(size(t.other) = 0, t.other, flatten(transform(sequence(0, (size(t.other) - 1) div {_RUN}),
+            k -> transform(array(slice(t.other, k * {_RUN} + 1, {_RUN})),
+              run -> transform(array(filter(t.base, b -> b.start < element_at(run, -1).end AND run[0].start < b.end)),
+                near -> filter(run, o -> NOT exists(near, b -> b.start < o.end AND o.start < b.end)))[0])[0]))))[0]""")
+    return found.withColumn("other", apart)
 
 
 def _graph(found: DataFrame) -> DataFrame:
@@ -185,13 +200,22 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
              .select(F.col("row_key").alias(f"{own}_key"),
                      F.array_sort(F.transform("spans", lambda s: F.struct(
                          s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias(own)))
+    # The text is cut once for each run of spans, and then within that piece.
     masked = F.expr(f"""
-        aggregate({own}, named_struct('at', 0, 'parts', cast(array() AS array<string>)),
-          (a, s) -> named_struct(
-            'at', greatest(a.at, s.end),
-            'parts', if(s.start < a.at, a.parts, concat(a.parts, array(
-              substring(text, a.at + 1, s.start - a.at), '[' || upper(s.kind) || ']')))),
-          a -> array_join(a.parts, '') || substring(text, a.at + 1))""")
+        transform(array(named_struct('text', text, 'spans', {own})), t -> aggregate(
+          sequence(0, (size(t.spans) - 1) div {_RUN}),
+          named_struct('at', 0, 'parts', cast(array() AS array<string>)),
+          (a, k) -> transform(array(slice(t.spans, k * {_RUN} + 1, {_RUN})), run -> transform(array(named_struct(
+              'end', greatest(a.at, array_max(transform(run, s -> s.end))))), to ->
+            transform(array(substring(t.text, a.at + 1, to.end - a.at)), piece -> named_struct(
+              'at', to.end,
+              'parts', array_append(a.parts, aggregate(run, named_struct('at', a.at, 'parts', cast(array() AS array<string>)),
+                (r, s) -> named_struct(
+                  'at', greatest(r.at, s.end),
+                  'parts', if(s.start < r.at, r.parts, concat(r.parts, array(
+                    substring(piece, r.at - a.at + 1, s.start - r.at), '[' || upper(s.kind) || ']')))),
+                r -> array_join(r.parts, '')))))[0])[0])[0],
+          a -> array_join(a.parts, '') || substring(t.text, a.at + 1)))[0]""")
     keyed = docs.withColumn(f"{own}_row", F.xxhash64(F.lit(7), "doc_id", "text"))
     joined = keyed.join(spans, F.col(f"{own}_row") == F.col(f"{own}_key"), "left")
     text = F.when(F.col(own).isNull(), F.col("text")).otherwise(masked)

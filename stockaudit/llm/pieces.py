@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockaudit.llm.piece_lattice import transducer
+from stockaudit.llm.piece_lattice import PieceTransducer, transducer
+from stockaudit.llm.shingles import portions
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Texts that a task encodes at a time.
-_TOGETHER = 1024
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -24,18 +25,20 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _ids(machine: PieceTransducer, texts: pa.Array) -> pa.ListArray:
+    raw, offsets = machine.encode(texts.to_pylist()), [0]
+    for r in raw:
+        offsets.append(offsets[-1] + len(r) // 4)
+    values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(raw))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
 def encode_pieces(text: Column | str, model: bytes) -> Column:
     """Piece ids of a text as ``array<int>``; null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        machine, parts = transducer(model), []
-        for start in range(0, len(texts), _TOGETHER):
-            raw = machine.encode(texts.slice(start, _TOGETHER).to_pylist())
-            offsets = [0]
-            for r in raw:
-                offsets.append(offsets[-1] + len(r) // 4)
-            values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(raw))])
-            parts.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values))
+        machine, whole = transducer(model), pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [_ids(machine, part.column(0)) for part in portions([whole], 0)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text)
@@ -63,6 +66,15 @@ def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
     decoding the ids gives the text again. It doesn't where a text holds
     U+2581, which the model can't tell from a space. A null text counts as
     empty."""
-    pieces = add_pieces(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
-    return pieces.select("doc_id", "piece_ids", "n_pieces",
-                         (decode_pieces("piece_ids", model) == F.col("text")).alias("restored"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = transducer(model)
+        for part in portions(batches, 1):
+            ids = _ids(machine, part.column(1))
+            restored = pa.array([machine.decode(row.as_py()) for row in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), ids, pc.list_value_length(ids).cast(pa.int64()),
+                pc.equal(restored, part.column(1).cast(pa.string()))], names=["doc_id", "piece_ids", "n_pieces", "restored"])
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece_ids array<int>, "
+                                "n_pieces long, restored boolean")

@@ -179,7 +179,11 @@ def test_mix_meets_targets(spark, odd):
     expected = fixed | {s: (total - sum(fixed.values())) * w / sum(free.values()) for s, w in free.items()}
     assert target == pytest.approx(expected)
     ordered = mix_in_training_order(docs)
-    assert sum(len((r.text or "").split()) for r in ordered.collect()) == sum(taken.values())
+    # Documents come whole, so a source misses its target by half a document at most.
+    got = ordered.collect()
+    assert {(r.doc_id, r.text) for r in got} <= {(r.doc_id, r.text) for r in docs.collect()}
+    for source in taken:
+        assert abs(sum(len(r.text.split()) for r in got if r.source == source) - target[source]) <= 40
     assert ordered.columns == docs.columns and mix_in_training_order(odd.limit(0)).count() == 0
     assert plan_mix(odd).count() == 9
 
