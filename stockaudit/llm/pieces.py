@@ -70,7 +70,8 @@ def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
         machine = transducer(model)
         for part in portions(batches, 1):
             ids = _ids(machine, part.column(1))
-            restored = pa.array([machine.decode(row.as_py()) for row in ids], pa.string())
+            numbers, ends = ids.values.to_numpy().tolist(), ids.offsets.to_pylist()
+            restored = pa.array([machine.decode(numbers[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([
                 part.column(0), ids, pc.list_value_length(ids).cast(pa.int64()),
                 pc.equal(restored, part.column(1).cast(pa.string()))], names=["doc_id", "piece_ids", "n_pieces", "restored"])
