@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +68,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within, Spark deletes the shuffle files of each query as soon as it has run.
+
+    What is written under the shared folder doesn't need them any more, and jobs
+    of many steps would otherwise pile them up on the executors' disks.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -76,7 +94,9 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force the scan to run again either.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _shuffles_released(df.sparkSession):
+        # Spark takes the setting up when a DataFrame is made.
+        return df.select("*").checkpoint(eager=True)
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -86,5 +106,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     on the executors that did it, and Spark knows its size when it plans them.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    with _shuffles_released(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
