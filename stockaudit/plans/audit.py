@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockaudit.operators import anomalies, kpi_store, orders, periods, priorities, quality, reconciliation, slices, turnover
+from stockaudit.operators import (anomalies, catalogue, kpi_store, orders, periods, priorities, quality, reconciliation,
+                                  slices, turnover)
 from stockaudit.plans.ingest import load_in_turn
 from stockaudit.session import scratch_path, stored
 from stockaudit.sources import ledgers
@@ -279,3 +280,15 @@ def slice_kpi_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     kpi_store.write_kpi_store(sales, path)
     store = kpi_store.read_kpi_store(spark, path)
     return kpi_store.slice_kpis(store, kpi_store.year_run_slices(store)).withColumnRenamed("chosen", "country")
+
+
+def misspelt_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All descriptions, and what the misspelt ones were meant to be."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return catalogue.misspelt_descriptions(sales)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that at least one order in a hundred holds together."""
+    sales, _ = load_ledgers(spark, tables_dir)
+    return catalogue.products_bought_together(sales)
