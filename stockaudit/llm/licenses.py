@@ -33,6 +33,8 @@ NAMES = {
     "MIT": ("mit license", "mit"),
     "MPL-2.0": ("mozilla public license version 2.0", "mozilla public license 2.0", "mpl 2.0"),
 }
+#: Names that also mean something else, such as a university, unless a notice says that they are licences.
+AMBIGUOUS = ("mit", "isc")
 NOTICES = ("{}", "license {}", "licensed under {}", "released under {}", "distributed under {}", "available under {}",
            "this work is licensed under {}", "this project is licensed under {}", "this file is licensed under {}",
            "this software is released under {}", "this program is distributed under {}")
@@ -150,7 +152,8 @@ def _layouts(text: str) -> set[str]:
 def known_licenses(spark: SparkSession, texts: dict[str, str] = TEXTS,
                    digests: dict[str, Sequence[str]] = DIGESTS) -> DataFrame:
     """``digest`` and ``license`` of the known texts and notices."""
-    notices = [(name, notice.format(call)) for name, calls in NAMES.items() for call in calls for notice in NOTICES]
+    notices = [(name, notice.format(call)) for name, calls in NAMES.items() for call in calls for notice in NOTICES
+               if notice != "{}" or call not in AMBIGUOUS]
     notices.append(("all-rights-reserved", "all rights reserved"))
     whole = [(name, form) for name, text in texts.items() for form in sorted({text} | _layouts(text))]
     known = spark.createDataFrame([*whole, *notices], "license string, text string")

@@ -197,10 +197,12 @@ def test_due_moments_invert_the_schedule(spark):
 def test_license_texts_and_notices(spark, odd):
     changed = TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-licence").replace("\n", "\n * ")
     rows = [(1, changed.replace("MIT LICENSE", "The MIT Licence\n\nCopyright (c) 2020 A. Person"), "a"),
-            (2, "Some prose.\nReleased under the MIT License.\nMore.", "a"), (3, "I permit a licence.", "a")]
+            (2, "Some prose.\nReleased under the MIT License.\nMore.", "a"), (3, "I permit a licence.", "a"),
+            (4, "She studied at\nMIT\nand ISC", "a"), (5, "License: MIT\nLicensed under ISC.", "a")]
     known = known_licenses(spark)
     got = {r.doc_id: (r.text_license, r.notices) for r in scan_licenses(documents(spark, rows), known).collect()}
     assert got[1][0] == "MIT" and got[2] == (None, ["MIT"]) and got[3] == (None, [])
+    assert got[4] == (None, []) and got[5] == (None, ["ISC", "MIT"])
     assert scan_licenses(odd, known).count() == 9 and scan_licenses(odd.limit(0), known).count() == 0
 
 
