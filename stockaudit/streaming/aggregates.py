@@ -134,31 +134,26 @@ def compact_sku_turnover(spark: SparkSession, partials_path: str) -> int | None:
     if current is None:
         return None
     data, last = current
-    if last is None:
-        return None
     _sum_partials(data).write.mode("overwrite").parquet(f"{partials_path.rstrip('/')}-snapshots/upto={last}")
     return last
 
 
-def _current_partials(spark: SparkSession, partials_path: str):
-    """All partial sums to date: the newest snapshot plus later batches,
-    and the last batch id they cover."""
-    snaps = _snapshots(spark, partials_path)
-    if not snaps:
-        batches = spark.read.parquet(partials_path)
-        return batches.drop("batch"), batches.agg(F.max("batch")).first()[0]
-    upto = snaps[-1]
-    snapshot = spark.read.parquet(f"{partials_path.rstrip('/')}-snapshots/upto={upto}")
-    # The snapshot's schema stands in for batches that have all been removed.
-    batches = spark.read.schema(snapshot.schema.add("batch", "long")).parquet(partials_path)
-    later = batches.filter(F.col("batch") > upto)
-    last = later.agg(F.max("batch")).first()[0]
-    return snapshot.unionByName(later.drop("batch")), upto if last is None else last
+def _current_partials(spark: SparkSession, partials_path: str) -> tuple[DataFrame, int] | None:
+    """All partial sums to date, the newest snapshot and the complete batches after
+    it, and the last batch id they cover; None if nothing is complete yet."""
+    root, snaps = partials_path.rstrip("/"), _snapshots(spark, partials_path)
+    upto = snaps[-1] if snaps else -1
+    later = [batch for batch in _complete(spark, root, "batch=") if batch > upto]
+    folders = [f"{root}-snapshots/upto={upto}" for _ in snaps[-1:]] + [f"{root}/batch={batch}" for batch in later]
+    return (spark.read.parquet(*folders), max([upto, *later])) if folders else None
 
 
 def read_sku_turnover(spark: SparkSession, partials_path: str) -> DataFrame:
     """Current per-SKU lines, units, revenue and distinct invoices."""
-    data, _ = _current_partials(spark, partials_path)
+    current = _current_partials(spark, partials_path)
+    if current is None:
+        raise FileNotFoundError(f"no complete batch under {partials_path} yet")
+    data, _ = current
     per_invoice = _sum_partials(data)
     per_sku = per_invoice.groupBy("sku").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("units").alias("units"),

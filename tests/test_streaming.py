@@ -49,6 +49,10 @@ def test_sku_turnover_survives_restart(spark, odd_ledgers, scratch):
                                              available_now=True))
     run_to_end(aggregates.start_sku_turnover(stream_ledger(spark, landing, "*.parquet", 1), out, ckpt,
                                              available_now=True))
+    # A batch that is still being written, with content made up for the test.
+    os.makedirs(os.path.join(out, "batch=99"))
+    with open(os.path.join(out, "batch=99", "part-0.parquet"), "w") as part:
+        part.write("half of a file")
     got = aggregates.read_sku_turnover(spark, out).toPandas()
     expected = sales.groupBy("sku").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum("quantity").alias("units"),
