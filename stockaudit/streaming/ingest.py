@@ -19,7 +19,7 @@ from stockaudit.plans.ingest import CURRENT_EXTRACT, LEGACY_EXTRACT, classify
 from stockaudit.session import scratch_path
 from stockaudit.sources import ledgers
 from stockaudit.sources.tables import table_path
-from stockaudit.streaming.sources import run_to_end, stream_files, text_schema
+from stockaudit.streaming.sources import run_to_end, stream_table, text_schema
 
 
 def start_ledger_ingest(raw_streams: list[DataFrame], out_path: str, checkpoint: str,
@@ -37,8 +37,7 @@ def start_ledger_ingest(raw_streams: list[DataFrame], out_path: str, checkpoint:
 def incremental_ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream both raw extracts of a folder of tables into fresh ledgers and
     return the clean lines once everything present has been ingested."""
-    streams = [stream_files(spark, tables_dir, f"{name}.parquet",
-                            text_schema(spark, table_path(tables_dir, name)))
+    streams = [stream_table(spark, tables_dir, name, text_schema(spark, table_path(tables_dir, name)))
                for name in (CURRENT_EXTRACT, LEGACY_EXTRACT)]
     out = scratch_path(spark, "stream-ledgers")
     run_to_end(start_ledger_ingest(streams, out, f"{out}-checkpoint", available_now=True))

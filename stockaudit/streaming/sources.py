@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockaudit.schema import LEDGER_SCHEMA
+from stockaudit.sources.tables import table_path
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
@@ -24,6 +25,17 @@ def stream_ledger(spark: SparkSession, folder: str, pattern: str,
     return stream_files(spark, folder, pattern, LEDGER_SCHEMA, max_files_per_trigger)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A stream of the rows of the table ``name``, which may be one Parquet file or
+    a folder of them."""
+    path = table_path(tables_dir, name)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(place).isDirectory():
+        return stream_files(spark, path, "*", schema)
+    return stream_files(spark, tables_dir, f"{name}.parquet", schema)
+
+
 def text_schema(spark: SparkSession, sample_path: str) -> T.StructType:
     """The raw extract's columns, every one as nullable text, taken from a
     file already present."""

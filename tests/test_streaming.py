@@ -15,6 +15,7 @@ from stockaudit.plans.ingest import load_extracts
 from stockaudit.schema import LEDGER_SCHEMA
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
+from stockaudit.sources.tables import load_table
 from stockaudit.streaming import aggregates, ingest
 from stockaudit.streaming.sources import run_to_end, stream_files, stream_ledger, text_schema
 from tests.frames import assert_same_rows
@@ -130,3 +131,21 @@ def test_daily_kpis_drop_only_late_lines(spark, scratch):
     assert got[dt.date(2011, 3, 1)] == (2, 12.0)
     assert got[dt.date(2011, 3, 8)] == (2, 11.0)
     assert dt.date(2011, 3, 12) not in got
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, sf001, tmp_path_factory):
+    """The tables of ``sf001``, each a folder of several files instead of one file."""
+    folder = str(tmp_path_factory.mktemp("foldered"))
+    for name in ("retail_lines", "retail_lines_legacy", "sales_ledger", "cancel_ledger"):
+        load_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    ingest.incremental_ledger_ingest,
+])
+def test_tables_may_be_folders_of_files(spark, sf001, foldered, query):
+    got, expected = query(spark, foldered), query(spark, sf001)
+    assert got.count() > 0
+    assert_same_rows(got.toPandas(), expected.toPandas())
