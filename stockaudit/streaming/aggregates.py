@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockaudit.functions.numeric import percent, sum_or_zero
+from stockaudit.schema import LEDGER_SCHEMA
 from stockaudit.session import scratch_path
-from stockaudit.streaming.sources import run_to_end, stream_ledger
+from stockaudit.streaming.sources import run_to_end, stream_table
 
 
 def _start(writer, available_now: bool, trigger_interval: str) -> StreamingQuery:
@@ -202,7 +203,7 @@ def start_daily_kpis(sales_stream: DataFrame, out_path: str, checkpoint: str, la
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_ledger(spark, tables_dir, "sales_ledger.parquet")
+    return stream_table(spark, tables_dir, "sales_ledger", LEDGER_SCHEMA)
 
 
 def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_cancellation_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "cancellation-watch")
-    cancels = stream_ledger(spark, tables_dir, "cancel_ledger.parquet")
+    cancels = stream_table(spark, tables_dir, "cancel_ledger", LEDGER_SCHEMA)
     run_to_end(start_cancellation_watch(_sales(spark, tables_dir), cancels, out, f"{out}-checkpoint",
                                         available_now=True))
     return read_result(spark, out)
