@@ -146,6 +146,7 @@ def foldered(spark, sf001, tmp_path_factory):
     ingest.incremental_ledger_ingest,
     aggregates.streaming_cancellation_watch,
     aggregates.streaming_daily_kpis_watermark,
+    aggregates.streaming_hourly_revenue,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, foldered, query):
     got, expected = query(spark, foldered), query(spark, sf001)
