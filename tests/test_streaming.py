@@ -147,6 +147,7 @@ def foldered(spark, sf001, tmp_path_factory):
     aggregates.streaming_cancellation_watch,
     aggregates.streaming_daily_kpis_watermark,
     aggregates.streaming_hourly_revenue,
+    aggregates.streaming_sku_turnover,
 ])
 def test_tables_may_be_folders_of_files(spark, sf001, foldered, query):
     got, expected = query(spark, foldered), query(spark, sf001)
