@@ -22,7 +22,8 @@ def number(c: Column) -> Column:
     """Decimal text to double; other text, NaN and infinities to null."""
     s = strip(c)
     d = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
+    # nullif, unlike a condition on d, doesn't parse the text a second time.
+    return F.nullif(F.nullif(d, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def whole_number(c: Column) -> Column:
@@ -36,10 +37,6 @@ def whole_number(c: Column) -> Column:
     return F.when(whole & (F.abs(d) < _LONG_LIMIT), exact.cast("bigint"))
 
 
-def _pad2(c: Column) -> Column:
-    return F.lpad(c, 2, "0")
-
-
 def timestamp(c: Column, day_first: bool = False) -> Column:
     """ISO ``YYYY-MM-DD HH:MM:SS`` or slash ``M/D/YYYY H:MM`` text (``D/M/YYYY``
     when ``day_first``) to a zone-less timestamp. The text is rewritten to
@@ -47,11 +44,7 @@ def timestamp(c: Column, day_first: bool = False) -> Column:
     null."""
     s = strip(c)
     month_group, day_group = (2, 1) if day_first else (1, 2)
-    us = F.concat(
-        F.regexp_extract(s, _US_TS, 3), F.lit("-"),
-        _pad2(F.regexp_extract(s, _US_TS, month_group)), F.lit("-"),
-        _pad2(F.regexp_extract(s, _US_TS, day_group)), F.lit(" "),
-        _pad2(F.regexp_extract(s, _US_TS, 4)), F.lit(":"),
-        F.regexp_extract(s, _US_TS, 5), F.lit(":00"))
-    iso = F.when(s.rlike(_ISO_TS), s).when(s.rlike(_US_TS), us)
-    return iso.try_cast("timestamp_ntz")
+    iso = F.regexp_replace(s, _US_TS, f"$3-${month_group}-${day_group} $4:$5:00")
+    # The cast reads no text with a slash this early, so what isn't rewritten gives null.
+    text = F.when(F.instr(s, "/").between(2, 3), iso).when(s.rlike(_ISO_TS), s)
+    return text.try_cast("timestamp_ntz")

@@ -39,10 +39,12 @@ def title_case(c: Column) -> Column:
 
     ``initcap`` starts words only after a space, so a break is inserted
     after every other character that precedes a letter, and removed
-    once ``initcap`` has run.
+    once ``initcap`` has run. Text without such a character needs no break.
     """
     marked = F.regexp_replace(c, f"([^ {_LETTER}])(?={_LETTER})", f"$1{_BREAK}")
-    return F.replace(F.initcap(marked), F.lit(_BREAK), F.lit(""))
+    return (F.when(c.rlike(f"[^ {_LETTER}]{_LETTER}") | c.contains(_BREAK),
+                   F.replace(F.initcap(marked), F.lit(_BREAK), F.lit("")))
+            .otherwise(F.initcap(c)))
 
 
 def normalized(c: Column) -> Column:

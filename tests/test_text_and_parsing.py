@@ -77,3 +77,11 @@ def test_timestamp_is_wall_time_in_any_session_zone(spark):
         assert r.ts == dt.datetime(2010, 3, 28, 1, 30) and r.h == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_timestamp_matches_each_form_once(spark):
+    samples = ["2010-12-01 07:40:00 Europe/Paris", "12/1/2010 8:26 UTC", "1/2/2010", "2010/1/2 8:26", "13/1/2010 8:26"]
+    parsed = spark.createDataFrame([(s,) for s in samples], "s string").select(parse.timestamp(F.col("s")).alias("v"))
+    assert [r.v for r in parsed.collect()] == [None] * len(samples)
+    plan = parsed._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") + plan.count("regexp_") == 2
