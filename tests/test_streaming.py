@@ -15,7 +15,6 @@ from stockaudit.plans.ingest import load_extracts
 from stockaudit.schema import LEDGER_SCHEMA
 from stockaudit.sources import ledgers
 from stockaudit.sources.ledgers import load_ledgers
-from stockaudit.sources.tables import load_table
 from stockaudit.streaming import aggregates, ingest
 from stockaudit.streaming.sources import run_to_end, stream_files, stream_ledger, text_schema
 from tests.frames import assert_same_rows
@@ -134,12 +133,25 @@ def test_daily_kpis_drop_only_late_lines(spark, scratch):
 
 
 @pytest.fixture(scope="module")
-def foldered(spark, sf001, tmp_path_factory):
-    """The tables of ``sf001``, each a folder of several files instead of one file."""
-    folder = str(tmp_path_factory.mktemp("foldered"))
-    for name in ("retail_lines", "retail_lines_legacy", "sales_ledger", "cancel_ledger"):
-        load_table(spark, sf001, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+def tables(spark, tmp_path_factory):
+    """The same small tables twice: each one file, and each a folder of several files."""
+    files, folders = (str(tmp_path_factory.mktemp(name)) for name in ("files", "folders"))
+    # Lines made up for the test.
+    i = F.col("id")
+    at = F.timestamp_seconds(F.lit(1_300_000_000) + i * 7200).cast("timestamp_ntz")
+    raw = spark.range(90).select(
+        F.concat(F.when(i % 9 == 0, "C").otherwise(""), (i / 3).cast("int")).alias("Invoice"),
+        F.concat(F.lit("S"), i % 5).alias("StockCode"), F.lit("RED MUG").alias("Description"),
+        (i % 4).cast("string").alias("Quantity"), F.date_format(at, "yyyy-MM-dd HH:mm:ss").alias("InvoiceDate"),
+        F.lit("1.5").alias("Price"), F.lit("12").alias("CustomerID"), F.lit("France").alias("Country"))
+    clean = cleaning.clean_lines(cleaning.canonical_lines(raw))
+    sales, cancellations = cleaning.split_ledgers(clean)
+    made = {"retail_lines": raw, "retail_lines_legacy": raw.withColumnRenamed("Invoice", "InvoiceNo"),
+            "sales_ledger": sales, "cancel_ledger": cancellations}
+    for name, rows in made.items():
+        rows.repartition(3).write.parquet(f"{folders}/{name}.parquet")
+        rows.toPandas().to_parquet(f"{files}/{name}.parquet", index=False, coerce_timestamps="us")
+    return files, folders
 
 
 @pytest.mark.parametrize("query", [
@@ -149,7 +161,7 @@ def foldered(spark, sf001, tmp_path_factory):
     aggregates.streaming_hourly_revenue,
     aggregates.streaming_sku_turnover,
 ])
-def test_tables_may_be_folders_of_files(spark, sf001, foldered, query):
-    got, expected = query(spark, foldered), query(spark, sf001)
+def test_tables_may_be_folders_of_files(spark, tables, query):
+    expected, got = (query(spark, folder) for folder in tables)
     assert got.count() > 0
     assert_same_rows(got.toPandas(), expected.toPandas())
