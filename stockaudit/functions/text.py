@@ -42,9 +42,8 @@ def title_case(c: Column) -> Column:
     once ``initcap`` has run. Text without such a character needs no break.
     """
     marked = F.regexp_replace(c, f"([^ {_LETTER}])(?={_LETTER})", f"$1{_BREAK}")
-    return (F.when(c.rlike(f"[^ {_LETTER}]{_LETTER}") | c.contains(_BREAK),
-                   F.replace(F.initcap(marked), F.lit(_BREAK), F.lit("")))
-            .otherwise(F.initcap(c)))
+    text = F.when(c.rlike(f"[^ {_LETTER}]{_LETTER}"), marked).otherwise(c)
+    return F.replace(F.initcap(text), F.lit(_BREAK), F.lit(""))
 
 
 def normalized(c: Column) -> Column:
