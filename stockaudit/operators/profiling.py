@@ -59,9 +59,13 @@ def required_column_check(raw: DataFrame, table_name: str) -> DataFrame:
 
 def duplicate_line_groups(raw: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal, no trimming) that
-    have at least two members, with the group size as ``copies``."""
+    have at least two members, with the group size as ``copies``.
+
+    Few lines repeat, so counting them before they are brought together would
+    hold nearly every line that a task reads in memory and save no shuffling.
+    """
     cols = [F.col(f"`{c}`") for c in raw.columns]
-    return (raw.groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return (raw.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
             .filter(F.col("copies") > 1))
 
 

@@ -4,8 +4,9 @@ that do not depend on the number of partitions."""
 
 from __future__ import annotations
 
-from stockaudit.operators import reconciliation, slices, turnover
+from stockaudit.operators import profiling, reconciliation, slices, turnover
 from stockaudit.sources.ledgers import load_ledgers
+from tests.frames import raw_frame
 
 
 def _plan(df) -> str:
@@ -54,3 +55,13 @@ def test_each_line_is_parsed_once(spark, sf001):
         plan = _plan(df)
         # One title-case per extract: the parse is not repeated by a filter.
         assert plan.count("initcap(") == 2
+
+
+def test_repeated_lines_are_counted_once_together(spark):
+    # Lines made up for the test.
+    mug = ("1", "S1", "RED MUG", "2", "2011-03-01 10:00:00", "1.5", None, "France")
+    groups = profiling.duplicate_line_groups(raw_frame(spark, [mug, ("2", *mug[1:]), mug, ("1 ", *mug[1:]), mug]))
+    # A task that reads lines only passes them on and holds none.
+    plan = _plan(groups)
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert [tuple(r) for r in groups.collect()] == [(*mug, 3)]
