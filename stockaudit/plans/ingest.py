@@ -64,49 +64,41 @@ def run_ingest(raws: list[DataFrame], out_path: str) -> IngestResult:
         require_columns(raw)
     ledgers.write_partitioned(classify(*raws), out_path)
     spark = raws[0].sparkSession
-    written = spark.read.parquet(out_path)
-    counts = written.groupBy(ledgers.LEDGER_PARTITION, cleaning.RULE_COLUMN).agg(F.count(F.lit(1)).alias("n"))
-    steps = spark.createDataFrame(
-        [(i + 1, r) for i, r in enumerate(RULES)] + [
-            (len(RULES) + 1, "removed_total"), (len(RULES) + 2, "remaining"),
-            (len(RULES) + 3, ledgers.SALES), (len(RULES) + 4, ledgers.CANCELLATIONS)],
-        "rule_order int, step string")
-    target, rule = F.col(ledgers.LEDGER_PARTITION), F.col(cleaning.RULE_COLUMN)
-    step = (F.when(target == F.lit(ledgers.REJECTED), rule).otherwise(target))
-    by_step = counts.groupBy(step.alias("step")).agg(F.sum("n").alias("n"))
-    totals = counts.agg(F.sum("n").alias("total"),
-                        F.sum(F.when(target == F.lit(ledgers.REJECTED), F.col("n"))).alias("removed"))
-    t = totals.select(F.struct("total", "removed")).scalar()
-    lines = (F.when(F.col("step") == "removed_total", F.coalesce(t["removed"], F.lit(0)))
-             .when(F.col("step") == "remaining", t["total"] - F.coalesce(t["removed"], F.lit(0)))
-             .otherwise(F.coalesce(F.col("n"), F.lit(0))))
-    report = (steps.join(by_step, "step", "left")
-              .select("rule_order", "step", lines.cast("bigint").alias("lines"),
-                      (lines * F.lit(100.0) / F.nullif(t["total"], F.lit(0))).alias("pct_of_input"))
+    rule, target = F.col(cleaning.RULE_COLUMN), F.col(ledgers.LEDGER_PARTITION)
+    totals = spark.read.parquet(out_path).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(target == ledgers.REJECTED).alias("removed_total"),
+        F.count_if(target != ledgers.REJECTED).alias("remaining"),
+        *(F.count_if(rule == name).alias(name) for name in RULES),
+        *(F.count_if(target == name).alias(name) for name in (ledgers.SALES, ledgers.CANCELLATIONS)))
+    steps = [*RULES, "removed_total", "remaining", ledgers.SALES, ledgers.CANCELLATIONS]
+    rows = F.array(*(F.struct(F.lit(i).alias("rule_order"), F.lit(step).alias("step"), F.col(step).alias("lines"))
+                     for i, step in enumerate(steps, 1)))
+    report = (totals.select("total", F.inline(rows))
+              .select("rule_order", "step", "lines",
+                      (F.col("lines") * F.lit(100.0) / F.nullif(F.col("total"), F.lit(0))).alias("pct_of_input"))
               .orderBy("rule_order"))
     report_path = f"{out_path.rstrip('/')}-report"
     report.coalesce(1).write.mode("overwrite").parquet(report_path)
     return IngestResult(out_path, spark.read.parquet(report_path).orderBy("rule_order"))
 
 
-def write_run_summary(spark: SparkSession, path: str) -> DataFrame:
-    """One row on the ingest whose output lies at ``path``: raw and cancelled lines,
-    lines removed by each rule, ledger sizes, and the quality and totals of the clean
-    lines. It is written to ``<path>-summary``, replacing an earlier one.
+def run_summary(lines: DataFrame) -> DataFrame:
+    """One row on the classified ``lines`` of an ingest: raw and cancelled lines, lines
+    removed by each rule, ledger sizes, and the quality and totals of the clean lines.
 
-    One aggregation over what was written gives all figures, so they can't disagree.
-    The average ticket is the revenue over the number of sales invoices, as an invoice
-    without a price counts as 0.
+    Distinct values are counted each from its own column, since several distinct counts
+    in one aggregation would copy every line once for each. The average ticket is the
+    revenue over the number of sales invoices, as an invoice without a price counts as 0.
     """
     rule, target = F.col(cleaning.RULE_COLUMN), F.col(ledgers.LEDGER_PARTITION)
     clean, sale = rule.isNull(), target == ledgers.SALES
 
     def distinct(column: str, where: Column) -> Column:
-        return F.count_distinct(F.when(where, F.col(column)))
+        return lines.filter(where).select(column).distinct().agg(F.count(column)).scalar()
 
     invoices = F.nullif(distinct("invoice_no", sale), F.lit(0))
     revenue = sum_or_zero(F.when(sale, F.col("line_value")))
-    summary = spark.read.parquet(path).agg(
+    return lines.agg(
         F.count(F.lit(1)).alias("raw_lines"), F.count_if("is_cancelled").alias("cancelled_lines"),
         *(F.count_if(rule == name).alias(name) for name in RULES),
         F.count_if(sale).alias("sales_lines"), F.count_if(target == ledgers.CANCELLATIONS).alias("cancellation_lines"),
@@ -115,8 +107,16 @@ def write_run_summary(spark: SparkSession, path: str) -> DataFrame:
         distinct("sku", clean).alias("skus"), distinct("customer_id", clean).alias("customers"),
         distinct("country", clean).alias("countries"), F.count_if(clean & F.col("customer_id").isNull()).alias("null_customers"),
         revenue.alias("revenue"), ratio(revenue, invoices).alias("avg_ticket"))
+
+
+def write_run_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Write the summary of the ingest whose output lies at ``path`` to
+    ``<path>-summary``, replacing an earlier one, and return it.
+
+    All figures are counted from what was written, so they can't disagree.
+    """
     place = f"{path.rstrip('/')}-summary"
-    summary.write.mode("overwrite").parquet(place)
+    run_summary(spark.read.parquet(path)).write.mode("overwrite").parquet(place)
     return spark.read.parquet(place)
 
 

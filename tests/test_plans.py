@@ -5,6 +5,7 @@ that do not depend on the number of partitions."""
 from __future__ import annotations
 
 from stockaudit.operators import profiling, reconciliation, slices, turnover
+from stockaudit.plans import ingest
 from stockaudit.sources.ledgers import load_ledgers
 from tests.frames import raw_frame
 
@@ -65,3 +66,18 @@ def test_repeated_lines_are_counted_once_together(spark):
     plan = _plan(groups)
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
     assert [tuple(r) for r in groups.collect()] == [(*mug, 3)]
+
+
+def test_run_summary_copies_no_lines(spark):
+    # Lines made up for the test.
+    rows = [("1", "S1", "RED MUG", "2", "2011-03-01 10:00:00", "1.5", "7", "France"),
+            ("1", "S2", "BLUE MUG", "1", "2011-03-01 10:00:00", "4", "7", "France"),
+            ("2", "S1", "RED MUG", "1", "2011-03-02 10:00:00", "3", None, "Spain"),
+            ("C3", "S3", "OLD MUG", "-1", "2011-03-03 10:00:00", "3", "8", "Spain"),
+            ("4", "S4", "NEW MUG", "0", "2011-03-04 10:00:00", "3", "9", "Italy")]
+    summary = ingest.run_summary(ingest.classify(raw_frame(spark, rows)))
+    assert "Expand" not in _plan(summary)
+    got = summary.first()
+    assert (got.raw_lines, got.sales_lines, got.cancellation_lines, got.zero_quantity) == (5, 3, 1, 1)
+    assert (got.skus, got.customers, got.countries, got.null_customers) == (3, 2, 2, 1)
+    assert (got.revenue, got.avg_ticket) == (10.0, 5.0)
